@@ -7,17 +7,23 @@ number rows (``fid``) checkpoint the sorted rows once to fix the numbering.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapforge.functions import geometry as G
+from mapforge.operators.ids import assign_ids
 from mapforge.plans import buildings as B
+from mapforge.plans import changes as CH
+from mapforge.plans import displacement as D
+from mapforge.plans import landcover as LC
 from mapforge.plans import layers as L
+from mapforge.plans import measures as MS
 from mapforge.session import ensure_functions
+from mapforge.sources import ewkt as EW
 from mapforge.sources import osm as O
 
+DEFAULT_MOMENT = "2024-01-01 00:00:00"
+
 
 def _assembler(spark: SparkSession, data_dir: str) -> L.Assembler:
     ensure_functions(spark)
@@ -234,4 +240,218 @@ def layer_window(spark: SparkSession, data_dir: str, window=None) -> DataFrame:
     )
 
 
-_ = math
+
+# ---- land cover ----
+
+
+def _forest(spark, data_dir) -> DataFrame:
+    return L.extract_layer(_assembler(spark, data_dir), L.LAYERS["forest"])
+
+
+def generalize_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest generalized for a smaller scale: one row per surviving polygon."""
+    return LC.generalize_numbered(_forest(spark, data_dir))
+
+
+def generalize_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    water = L.extract_layer(_assembler(spark, data_dir), L.LAYERS["water"])
+    return LC.generalize_numbered(water)
+
+
+def landcover_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    forest = _forest(spark, data_dir).checkpoint(eager=True)
+    return LC.sweep(forest)
+
+
+def touching_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest features grouped by 20 m proximity, labelled by their least member."""
+    clusters = LC.grown_clusters(_forest(spark, data_dir), 10.0, 500.0)
+    named = clusters.groupBy("component").agg(
+        F.min("label").alias("cluster"), F.count(F.lit(1)).cast("int").alias("size")
+    )
+    return clusters.join(named, "component").select(
+        F.when(F.col("label").startswith("w"), F.lit("way")).otherwise(F.lit("relation")).alias("osm_type"),
+        F.expr("cast(substring(label, 2) as bigint)").alias("osm_id"),
+        "cluster",
+        "size",
+    )
+
+
+def sieve_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LC.sieve_features(_forest(spark, data_dir), 156.0)
+
+
+def simplify_dp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LC.simplify_features(_forest(spark, data_dir), 5.0)
+
+
+def forest_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LC.compare_variants(_forest(spark, data_dir), LC.FOREST_VARIANTS)
+
+
+def building_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LC.compare_variants(_footprints(spark, data_dir), LC.BUILDING_VARIANTS, drop_collinear=True)
+
+
+def explode_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    asm = _assembler(spark, data_dir)
+    out = None
+    for target in ("forest", "water", "building"):
+        rows = L.extract_layer(asm, L.LAYERS[target]).select(
+            F.lit(target).alias("target"),
+            "osm_type",
+            "osm_id",
+            F.posexplode(G.polygon_parts(F.col("geom"))).alias("i", "geom"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out.select(
+        "target",
+        "osm_type",
+        "osm_id",
+        (F.col("i") + 1).cast("int").alias("part"),
+        G.area(F.col("geom")).alias("area"),
+        G.n_holes(F.col("geom")).cast("int").alias("n_holes"),
+        "geom",
+    )
+
+
+def explode_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    forest = _forest(spark, data_dir)
+    parts = forest.select("osm_type", "osm_id", F.col("geom.srid").alias("srid"), F.explode("geom.parts").alias("rings"))
+    rings = parts.select("osm_type", "osm_id", "srid", F.posexplode("rings").alias("i", "ring"))
+    return rings.select(
+        "osm_type",
+        "osm_id",
+        (F.col("i") > 0).alias("is_hole"),
+        G.ring_area(F.col("ring")).alias("ring_area"),
+        F.size("ring").cast("int").alias("n_points"),
+        G.geometry("Polygon", F.col("srid"), F.array(F.array(F.col("ring")))).alias("geom"),
+    )
+
+
+def measure_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = L.import_layers(_assembler(spark, data_dir))
+    return MS.measure(layers)
+
+
+def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = L.import_layers(_assembler(spark, data_dir))
+    return MS.summarize_layers(layers)
+
+
+# ---- displacement ----
+
+
+def parse_ewkt_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EW.parse_layers(spark, data_dir)
+
+
+def conform_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EW.conform_report(spark, data_dir)
+
+
+def _guideposts(spark, data_dir) -> D.GuidepostJob:
+    return D.GuidepostJob(EW.kept(spark, data_dir, "guidepost"), EW.kept(spark, data_dir, "highway"))
+
+
+def _power(spark, data_dir) -> D.PowerLineJob:
+    return D.PowerLineJob(EW.kept(spark, data_dir, "power_line"), EW.kept(spark, data_dir, "highway"))
+
+
+def filter_road_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.filter_classes(EW.read_table(spark, data_dir, "highway")).select("fid", "highway")
+
+
+def explode_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.line_vertices(EW.kept(spark, data_dir, "power_line"))
+
+
+def buffer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    roads = EW.kept(spark, data_dir, "highway")
+    sym = B.buffer(F.col("geom"), 20.0)
+    return roads.select("fid", sym.alias("geom")).select(
+        "fid",
+        G.area(F.col("geom")).alias("area"),
+        G.n_holes(F.col("geom")).cast("int").alias("n_holes"),
+        "geom",
+    )
+
+
+def line_bearings(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = G.vertices(F.col("geom"))
+    roads = EW.kept(spark, data_dir, "highway").select(
+        "fid", F.try_element_at(v, F.lit(1)).alias("s"), F.try_element_at(v, F.lit(-1)).alias("e")
+    )
+    return roads.select(
+        "fid",
+        F.col("s.x").alias("start_x"),
+        F.col("s.y").alias("start_y"),
+        F.col("e.x").alias("end_x"),
+        F.col("e.y").alias("end_y"),
+        G.azimuth(F.col("s.x"), F.col("s.y"), F.col("e.x"), F.col("e.y")).alias("azimuth"),
+        F.hypot(F.col("e.x") - F.col("s.x"), F.col("e.y") - F.col("s.y")).alias("distance"),
+    )
+
+
+def translate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    moved = EW.kept(spark, data_dir, "guidepost").select(
+        "fid", G.translate(F.col("geom"), F.lit(100.0), F.lit(-50.0)).alias("geom")
+    )
+    p = F.col("geom.parts")[0][0][0]
+    return moved.select("fid", p.x.alias("x"), p.y.alias("y"))
+
+
+def spatial_intersects_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _guideposts(spark, data_dir).pairs().select("g_fid", "h_fid", "dist")
+
+
+def guidepost_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    conflicts = _guideposts(spark, data_dir).conflicts()
+    box = G.bbox(F.col("geom"))
+    keyed = conflicts.select("*", box.min_x.alias("_x"), box.min_y.alias("_y"))
+    return assign_ids(keyed, ["g_fid", "_x", "_y", "area"]).select(
+        "fid", "g_fid", "n_roads", "area", "geom"
+    )
+
+
+def guidepost_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _guideposts(spark, data_dir).directions().select("g_fid", "dist", "shift", "dx", "dy")
+
+
+def displace_guideposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _guideposts(spark, data_dir).displaced()
+
+
+def guidepost_displacement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _guideposts(spark, data_dir).summary()
+
+
+def residual_guidepost_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _guideposts(spark, data_dir).residual()
+
+
+def power_line_vertex_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _power(spark, data_dir).conflicts()
+
+
+def displace_power_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _power(spark, data_dir).displaced()
+
+
+# ---- checks and history ----
+
+
+def layer_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MS.key_violation_report(spark, data_dir)
+
+
+def osm_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.broken_references(O.current_tables(O.read_osm(spark, data_dir)))
+
+
+def osm_snapshot_at(spark: SparkSession, data_dir: str, moment: str = DEFAULT_MOMENT) -> DataFrame:
+    return O.snapshot_at(O.read_osm(spark, data_dir), moment)
+
+
+def osm_apply_changes(spark: SparkSession, data_dir: str, moment: str = DEFAULT_MOMENT) -> DataFrame:
+    return CH.change_report(O.read_osm(spark, data_dir), moment)

@@ -82,7 +82,7 @@ def line_chunks(df: DataFrame, geom: str = "geom", max_segments: int = 8) -> Dat
     and replacing ``geom`` with the piece. Pieces share their end vertices, so together they cover
     the line exactly; a one-vertex line stays one piece.
     """
-    pts = F.flatten(F.col(geom).parts)
+    pts = G.vertices(F.col(geom))
     n = F.size(pts)
     n_chunks = F.greatest(F.ceil((n - 1) / F.lit(max_segments)), F.lit(1)).cast("int")
     pieces = F.transform(
