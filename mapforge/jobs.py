@@ -7,6 +7,8 @@ number rows (``fid``) checkpoint the sorted rows once to fix the numbering.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from mapforge.plans import changes as CH
 from mapforge.plans import displacement as D
 from mapforge.plans import landcover as LC
 from mapforge.plans import layers as L
+from mapforge.plans import maintenance as M
 from mapforge.plans import measures as MS
 from mapforge.session import ensure_functions
 from mapforge.sources import ewkt as EW
@@ -455,3 +458,39 @@ def osm_snapshot_at(spark: SparkSession, data_dir: str, moment: str = DEFAULT_MO
 
 def osm_apply_changes(spark: SparkSession, data_dir: str, moment: str = DEFAULT_MOMENT) -> DataFrame:
     return CH.change_report(O.read_osm(spark, data_dir), moment)
+
+
+# ---- stored map ----
+
+
+def _osm_paths(data_dir: str) -> list[str]:
+    return [os.path.join(data_dir, t + ".parquet") for t in O.TABLE_NAMES.values()]
+
+
+def build_generalized_map(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Imports the extract and writes the eleven map tables under ``root`` (by default a folder
+    beside the session's checkpoints); ``table_name, n_rows``. Restartable."""
+    ensure_functions(spark)
+    root = root or M.default_root(spark, "generalized-map", data_dir)
+    stamp = M.fingerprint(spark, _osm_paths(data_dir))
+    return M.build_map(O.read_osm(spark, data_dir), root, stamp)
+
+
+def refresh_generalized_map(
+    spark: SparkSession, data_dir: str, moment: str = DEFAULT_MOMENT, root: str | None = None
+) -> DataFrame:
+    """Builds the map as of ``moment`` and refreshes it with the later changes; ``table_name,
+    n_rows``. Restartable."""
+    ensure_functions(spark)
+    root = root or M.default_root(spark, "refreshed-map", data_dir)
+    stamp = M.fingerprint(spark, _osm_paths(data_dir), extra=str(moment))
+    return M.refresh_map(O.read_osm(spark, data_dir), root, moment, stamp)
+
+
+def osm_stream_layers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The eight layers kept current by a stream over the element tables."""
+    from mapforge.streaming.osm_stream import run_to_end
+
+    ensure_functions(spark)
+    root = root or M.default_root(spark, "stream-layers", data_dir)
+    return run_to_end(spark, data_dir, root)

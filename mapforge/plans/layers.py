@@ -142,17 +142,31 @@ class Assembler:
         return self.lines(self.current.ways.join(ids, "way_id", "left_semi"))
 
 
-def extract_layer(asm: Assembler, spec: LayerSpec, shared_lines: DataFrame | None = None) -> DataFrame:
+def _only(df: DataFrame, id_col: str, only: dict | None, osm_type: str) -> DataFrame:
+    """Restricts rows to the element ids listed for ``osm_type`` in ``only``, when given."""
+    if only is None or only.get(osm_type) is None:
+        return df
+    return df.join(only[osm_type].select(F.col(id_col)), id_col, "left_semi")
+
+
+def extract_layer(
+    asm: Assembler,
+    spec: LayerSpec,
+    shared_lines: DataFrame | None = None,
+    only: dict | None = None,
+) -> DataFrame:
     """Rows of one layer without ids: ``osm_type, osm_id``, attributes and the geometry columns.
 
     Areas add ``area, geom``; lines ``is_closed, length, geom``; points ``x, y, geom``. With
     ``shared_lines`` (lines assembled once for several layers, carrying ``tags``), ways are taken
-    from there instead of being assembled again.
+    from there instead of being assembled again. With ``only`` (``{"node": ids, "way": ids,
+    "relation": ids}``), only features of those elements are built, as an incremental refresh
+    needs.
     """
     names = _attr_names(spec)
     cur = asm.current
     if spec.kind == "point":
-        nodes = cur.nodes.filter(spec.predicate(F.col("tags"))).select(
+        nodes = _only(cur.nodes, "node_id", only, "node").filter(spec.predicate(F.col("tags"))).select(
             "node_id", *_attr_cols(spec)
         )
         pts = nodes.join(asm.positions, "node_id", "inner")
@@ -165,11 +179,11 @@ def extract_layer(asm: Assembler, spec: LayerSpec, shared_lines: DataFrame | Non
             G.point(F.col("x"), F.col("y"), asm.srid).alias("geom"),
         )
     if shared_lines is not None:
-        layer_lines = shared_lines.filter(spec.predicate(F.col("tags"))).select(
+        layer_lines = _only(shared_lines, "way_id", only, "way").filter(spec.predicate(F.col("tags"))).select(
             *[c for c in shared_lines.columns if c != "tags"], *_attr_cols(spec)
         )
     else:
-        ways = cur.ways.filter(spec.predicate(F.col("tags"))).select(
+        ways = _only(cur.ways, "way_id", only, "way").filter(spec.predicate(F.col("tags"))).select(
             "way_id", "node_refs", *_attr_cols(spec)
         )
         layer_lines = asm.lines(ways, carry=names)
@@ -186,7 +200,7 @@ def extract_layer(asm: Assembler, spec: LayerSpec, shared_lines: DataFrame | Non
     way_rows = way_areas(layer_lines, asm.srid, carry=names).select(
         F.lit("way").alias("osm_type"), F.col("way_id").alias("osm_id"), *names, "area", "geom"
     )
-    rels = cur.relations.filter(
+    rels = _only(cur.relations, "relation_id", only, "relation").filter(
         is_multipolygon(F.col("tags")) & spec.predicate(F.col("tags"))
     ).select("relation_id", "members", *_attr_cols(spec))
     members = shared_lines if shared_lines is not None else asm.member_lines(rels)
@@ -212,6 +226,13 @@ def import_layers(asm: Assembler, targets: list[str] | None = None) -> DataFrame
     ``attrs`` maps each attribute column of the layer to its tag value, omitting NULL ones. ``fid``
     numbers each target's rows 1..n.
     """
+    union = layer_rows(asm, targets)
+    numbered = assign_ids(union, ["osm_type", "osm_id"], group_by=["target"])
+    return numbered.select("target", "osm_type", "osm_id", "fid", "attrs", "geom")
+
+
+def layer_rows(asm: Assembler, targets: list[str] | None = None, only: dict | None = None) -> DataFrame:
+    """``target, osm_type, osm_id, attrs, geom`` of all layers, without ids."""
     targets = targets or LAYER_ORDER
     way_specs = [LAYERS[t] for t in targets if LAYERS[t].kind != "point"]
     shared = None
@@ -224,23 +245,31 @@ def import_layers(asm: Assembler, targets: list[str] | None = None) -> DataFrame
             wanted = wanted | spec.predicate(F.col("tags"))
             if spec.kind == "area":
                 rel_wanted = rel_wanted | spec.predicate(F.col("tags"))
-        rels = cur.relations.filter(is_multipolygon(F.col("tags")) & rel_wanted)
+        rels = _only(cur.relations, "relation_id", only, "relation").filter(
+            is_multipolygon(F.col("tags")) & rel_wanted
+        )
         member_ids = (
             rels.select(F.explode("members").alias("m"))
             .filter(F.col("m.type") == "way")
             .select(F.col("m.ref").alias("way_id"), F.lit(True).alias("_member"))
             .distinct()
         )
+        tagged = _only(cur.ways, "way_id", only, "way").filter(wanted).select("way_id")
         ways = (
-            cur.ways.join(member_ids, "way_id", "left")
-            .filter(wanted | F.col("_member").isNotNull())
+            cur.ways.join(
+                tagged.select("way_id", F.lit(True).alias("_tagged")).unionByName(
+                    member_ids.select("way_id", F.col("_member").alias("_tagged"))
+                ).distinct(),
+                "way_id",
+                "left_semi",
+            )
             .select("way_id", "node_refs", "tags")
         )
         shared = asm.lines(ways, carry=["tags"])
     parts = []
     for target in targets:
         spec = LAYERS[target]
-        rows = extract_layer(asm, spec, shared if spec.kind != "point" else None)
+        rows = extract_layer(asm, spec, shared if spec.kind != "point" else None, only)
         attrs = F.map_from_arrays(
             F.array(*[F.lit(n) for n in _attr_names(spec)]),
             F.array(*[F.col(n) for n in _attr_names(spec)]),
@@ -257,5 +286,4 @@ def import_layers(asm: Assembler, targets: list[str] | None = None) -> DataFrame
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    numbered = assign_ids(union, ["osm_type", "osm_id"], group_by=["target"])
-    return numbered.select("target", "osm_type", "osm_id", "fid", "attrs", "geom")
+    return union

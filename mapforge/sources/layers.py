@@ -8,7 +8,6 @@ written, and a rerun replaces rather than appends.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,5 +136,31 @@ def features_in_window(df: DataFrame, window=None) -> DataFrame:
     return near.filter(F.call_function("mf_intersects", F.col("geom"), rect))
 
 
-def staging_name(path: str) -> str:
-    return os.path.basename(path.rstrip("/"))
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file (through a temporary name, then a rename) on any Hadoop file
+    system; used to record that a table is complete."""
+    p, fs = _fs(spark, path)
+    tmp, _ = _fs(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if fs.exists(p):
+        fs.delete(p, False)
+    fs.rename(tmp, p)
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    jvm = spark.sparkContext._jvm
+    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
