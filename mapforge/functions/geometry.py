@@ -115,7 +115,7 @@ def area(g) -> Column:
     """Planar area: shells minus holes for polygons, 0 for other kinds."""
     gc = _c(g)
     total = F.aggregate(F.transform(gc.parts, polygon_area), F.lit(0.0), lambda acc, v: acc + v)
-    return F.when(gc.kind.isin(*AREA_KINDS), total).otherwise(F.lit(0.0))
+    return F.when(gc.kind.isin(*AREA_KINDS), total).when(gc.isNotNull(), F.lit(0.0))
 
 
 def path_length(ring) -> Column:
@@ -145,13 +145,17 @@ def _sum_rings(g, fn) -> Column:
 def length(g) -> Column:
     """Line length for line kinds, 0 otherwise."""
     gc = _c(g)
-    return F.when(gc.kind.isin(*LINE_KINDS), _sum_rings(gc, path_length)).otherwise(F.lit(0.0))
+    return F.when(gc.kind.isin(*LINE_KINDS), _sum_rings(gc, path_length)).when(
+        gc.isNotNull(), F.lit(0.0)
+    )
 
 
 def perimeter(g) -> Column:
     """Total length of all rings for polygon kinds, 0 otherwise."""
     gc = _c(g)
-    return F.when(gc.kind.isin(*AREA_KINDS), _sum_rings(gc, path_length)).otherwise(F.lit(0.0))
+    return F.when(gc.kind.isin(*AREA_KINDS), _sum_rings(gc, path_length)).when(
+        gc.isNotNull(), F.lit(0.0)
+    )
 
 
 def bbox(g) -> Column:
