@@ -200,7 +200,10 @@ def centroid(g) -> Column:
     """``struct<x, y>``: area-weighted for polygons, length-weighted for lines, mean for points."""
     gc = _c(g)
     v = vertices(gc)
-    first = F.try_element_at(v, F.lit(1))
+    # origin for precision: the first vertex, reached by O(1) indexing rather than flattening
+    first = F.try_element_at(
+        F.try_element_at(F.try_element_at(gc.parts, F.lit(1)), F.lit(1)), F.lit(1)
+    )
     x0 = first.x
     y0 = first.y
     # polygons: shells count positive and holes negative whatever their winding

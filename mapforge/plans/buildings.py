@@ -19,6 +19,7 @@ from mapforge.functions import geometry as G
 from mapforge.operators.components import connected_components
 from mapforge.operators.dissolve import dissolve
 from mapforge.operators.ids import assign_ids
+from mapforge.operators.partitioning import spread
 from mapforge.operators.spatial import box_pairs
 from mapforge.session import ensure_functions
 
@@ -181,7 +182,7 @@ def simplify_blocks(
     vanish under the buffer chain give no row.
     """
     ensure_functions(blocks.sparkSession)
-    chained = blocks.select(
+    chained = spread(blocks, "lead").select(
         "lead",
         "area",
         "geom",
