@@ -205,3 +205,62 @@ def broken_references(osm_current: OsmTables) -> DataFrame:
         .unionByName(member_rels.select(*cols))
         .unionByName(other.select(*cols))
     )
+
+
+# Reference SQL (DuckDB) over the element tables registered as views under their names.
+CURRENT_ELEMENTS_SQL = """
+WITH rows AS (
+  SELECT 'node' AS osm_type, node_id AS osm_id, version, changeset, ts, visible,
+         coalesce(len(tags), 0) AS n_tags, 0 AS n_refs, lon, lat FROM osm_node
+  UNION ALL
+  SELECT 'way', way_id, version, changeset, ts, visible,
+         coalesce(len(tags), 0), coalesce(len(node_refs), 0), NULL, NULL FROM osm_way
+  UNION ALL
+  SELECT 'relation', relation_id, version, changeset, ts, visible,
+         coalesce(len(tags), 0), coalesce(len(members), 0), NULL, NULL FROM osm_relation
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY osm_type, osm_id ORDER BY version DESC) AS rn FROM rows
+)
+SELECT osm_type, osm_id, version, changeset, ts, CAST(n_tags AS INT) AS n_tags,
+       CAST(n_refs AS INT) AS n_refs, lon, lat
+FROM ranked WHERE rn = 1 AND visible
+"""
+
+SNAPSHOT_AT_SQL = """
+WITH rows AS (
+  SELECT 'node' AS osm_type, node_id AS osm_id, version, changeset, ts, visible FROM osm_node
+  UNION ALL SELECT 'way', way_id, version, changeset, ts, visible FROM osm_way
+  UNION ALL SELECT 'relation', relation_id, version, changeset, ts, visible FROM osm_relation
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY osm_type, osm_id ORDER BY version DESC) AS rn
+  FROM rows WHERE ts <= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+)
+SELECT osm_type, osm_id, version, changeset, ts FROM ranked WHERE rn = 1 AND visible
+"""
+
+BROKEN_REFERENCES_SQL = """
+WITH cur_node AS (
+  SELECT node_id FROM (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY version DESC) rn
+                       FROM osm_node) WHERE rn = 1 AND visible
+), cur_way AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY way_id ORDER BY version DESC) rn
+                 FROM osm_way) WHERE rn = 1 AND visible
+), cur_rel AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY relation_id ORDER BY version DESC) rn
+                 FROM osm_relation) WHERE rn = 1 AND visible
+), way_refs AS (
+  SELECT 'way' AS osm_type, way_id AS osm_id, CAST(i AS INT) AS position, 'node' AS ref_type,
+         node_refs[i] AS ref
+  FROM cur_way, range(1, len(node_refs) + 1) AS t(i)
+), rel_refs AS (
+  SELECT 'relation' AS osm_type, relation_id AS osm_id, CAST(i AS INT) AS position,
+         members[i].type AS ref_type, members[i].ref AS ref
+  FROM cur_rel, range(1, len(members) + 1) AS t(i)
+)
+SELECT * FROM way_refs WHERE ref NOT IN (SELECT node_id FROM cur_node) OR ref IS NULL
+UNION ALL
+SELECT * FROM rel_refs
+WHERE NOT (ref_type = 'node' AND ref IN (SELECT node_id FROM cur_node))
+  AND NOT (ref_type = 'way' AND ref IN (SELECT way_id FROM cur_way))
+  AND NOT (ref_type = 'relation' AND ref IN (SELECT relation_id FROM cur_rel))
+"""
