@@ -1,14 +1,14 @@
 """Connected components of a large edge list, by alternating large-star and small-star rounds.
 
 Kiveris, Lattanzi, Mirrokni, Rastogi, Vassilvitskii: "Connected Components in MapReduce and
-Beyond", SoCC 2014. Each round is two shuffles on node ids; the number of rounds grows with the
-logarithm of the component size, not with its diameter, so a long row of touching houses takes a
-few rounds. Only id pairs move; lineage is cut by a reliable checkpoint after every round.
+Beyond", SoCC 2014. Each round aggregates and joins on node ids; the number of rounds grows with
+the logarithm of the component size, not with its diameter, so a long row of touching houses takes
+a few rounds. Only id pairs move; lineage is cut by a reliable checkpoint after every round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapforge.session import checkpoint_dir
@@ -29,25 +29,39 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    m = F.least(F.col("u"), F.min("v").over(Window.partitionBy("u")))
+    # least neighbour per node by aggregation (combined map-side), joined back: a root with a
+    # huge star is a skewed join key that adaptive execution splits, unlike a window partition
+    least = both.groupBy("u").agg(F.min("v").alias("mv"))
     return (
-        both.withColumn("m", m)
-        .filter(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("a"), F.col("m").alias("b"))
+        both.filter(F.col("v") > F.col("u"))
+        .join(least, "u", "inner")
+        .select(F.col("v").alias("a"), F.least(F.col("u"), F.col("mv")).alias("b"))
         .distinct()
     )
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    m = F.min("b").over(Window.partitionBy("a"))
-    with_m = e.withColumn("m", m)
+    least = e.groupBy("a").agg(F.min("b").alias("m"))
+    with_m = e.join(least, "a", "inner")
     leaves = with_m.filter(F.col("b") != F.col("m")).select(
         F.col("b").alias("a"), F.col("m").alias("b")
     )
-    centre = with_m.select(F.col("a"), F.col("m").alias("b"))
+    centre = least.select(F.col("a"), F.col("m").alias("b"))
     return leaves.unionByName(centre).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every node has at most one edge, and only to a node without edges of its own."""
+    ends = e.select(F.col("a").alias("n"), F.lit(1).alias("out")).unionByName(
+        e.select(F.col("b").alias("n"), F.lit(0).alias("out"))
+    )
+    per_node = ends.groupBy("n").agg(
+        F.sum("out").alias("n_out"), F.sum(1 - F.col("out")).alias("n_in")
+    )
+    bad = per_node.filter((F.col("n_out") > 1) | ((F.col("n_out") >= 1) & (F.col("n_in") >= 1)))
+    return bad.isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``node, component`` for every node of an edge list ``(src, dst)`` of long ids.
 
@@ -59,12 +73,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     e = _undirected(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-        # converged when the edges form stars: every node has one edge, to a node without edges
-        chained = e.alias("x").join(
-            e.select(F.col("a").alias("t")).distinct(), F.col("x.b") == F.col("t"), "left_semi"
-        )
-        forked = e.groupBy("a").count().filter(F.col("count") > 1)
-        if chained.isEmpty() and forked.isEmpty():
+        if _is_star_forest(e):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
