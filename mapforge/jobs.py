@@ -28,9 +28,13 @@ from mapforge.sources import osm as O
 DEFAULT_MOMENT = "2024-01-01 00:00:00"
 
 
-def _assembler(spark: SparkSession, data_dir: str) -> L.Assembler:
+def _assembler(spark: SparkSession, data_dir: str, narrow_positions: bool = True) -> L.Assembler:
+    """Current elements of the extract; positions from a narrow node projection unless the caller
+    also needs node tags (point layers), where one full resolution serves both."""
     ensure_functions(spark)
-    return L.Assembler(O.current_tables(O.read_osm(spark, data_dir)))
+    osm = O.read_osm(spark, data_dir)
+    narrow = osm.nodes if narrow_positions else None
+    return L.Assembler(O.current_tables(osm), node_versions=narrow)
 
 
 # ---- OSM elements ----
@@ -68,8 +72,9 @@ def assemble_multipolygons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _layer(spark, data_dir, target, columns):
-    return L.numbered_layer(_assembler(spark, data_dir), target).select(*columns)
+def _layer(spark, data_dir, target, columns, narrow_positions=True):
+    asm = _assembler(spark, data_dir, narrow_positions)
+    return L.numbered_layer(asm, target).select(*columns)
 
 
 _AREA_COLS = ["fid", "osm_type", "osm_id", "name", "area", "geom"]
@@ -95,7 +100,7 @@ def extract_waterways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["fid", "osm_id", "street", "house_number", "postcode", "city", "x", "y"]
-    return _layer(spark, data_dir, "address", cols)
+    return _layer(spark, data_dir, "address", cols, narrow_positions=False)
 
 
 def extract_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +114,14 @@ def extract_power_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_power_towers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layer(spark, data_dir, "power_towers", ["fid", "osm_id", "power", "x", "y"])
+    return _layer(
+        spark, data_dir, "power_towers", ["fid", "osm_id", "power", "x", "y"], narrow_positions=False
+    )
 
 
 def osm_import_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight layers in one table keyed by target, element type and id."""
-    return L.import_layers(_assembler(spark, data_dir))
+    return L.import_layers(_assembler(spark, data_dir, narrow_positions=False))
 
 
 # ---- buildings ----
@@ -333,12 +340,12 @@ def explode_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = L.import_layers(_assembler(spark, data_dir))
+    layers = L.import_layers(_assembler(spark, data_dir, narrow_positions=False))
     return MS.measure(layers)
 
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = L.import_layers(_assembler(spark, data_dir))
+    layers = L.import_layers(_assembler(spark, data_dir, narrow_positions=False))
     return MS.summarize_layers(layers)
 
 

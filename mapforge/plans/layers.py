@@ -24,6 +24,7 @@ from mapforge.operators.assemble import (
     way_lines,
 )
 from mapforge.operators.ids import assign_ids
+from mapforge.sources import osm as O
 from mapforge.sources.osm import OsmTables
 
 
@@ -121,12 +122,22 @@ def is_multipolygon(tags: Column) -> Column:
 
 
 class Assembler:
-    """Shared inputs of the layer extractions over one set of current element tables."""
+    """Shared inputs of the layer extractions over one set of current element tables.
 
-    def __init__(self, current: OsmTables, srid: int = DEFAULT_SRID):
+    With ``node_versions`` (the raw node version rows), node positions are resolved from a narrow
+    projection of them, so assembling lines and areas never reads node tags.
+    """
+
+    def __init__(
+        self, current: OsmTables, srid: int = DEFAULT_SRID, node_versions: DataFrame | None = None
+    ):
         self.current = current
         self.srid = srid
-        self.positions = project_nodes(current.nodes)
+        if node_versions is not None:
+            nodes = O.current(node_versions.select(*O.POSITION_COLUMNS), "node")
+        else:
+            nodes = current.nodes
+        self.positions = project_nodes(nodes)
 
     def lines(self, ways: DataFrame, carry: list[str] = ()) -> DataFrame:
         return way_lines(ways, self.positions, self.srid, carry)

@@ -55,6 +55,9 @@ SCHEMAS = {"node": NODE_SCHEMA, "way": WAY_SCHEMA, "relation": RELATION_SCHEMA}
 TABLE_NAMES = {"node": "osm_node", "way": "osm_way", "relation": "osm_relation"}
 
 
+POSITION_COLUMNS = ["node_id", "version", "visible", "lon", "lat"]
+
+
 class OsmTables:
     """The three element tables; any of them may be a batch or a stream DataFrame."""
 
@@ -85,14 +88,16 @@ def latest_versions(df: DataFrame, osm_type: str) -> DataFrame:
     """One row per element: the content of its highest version, deleted or not.
 
     Only the version decides; arrival order and timestamps do not. Rows sharing id and version are
-    copies with the same content, so one ``max_by`` per column is consistent, and columns a query
-    does not use are pruned before the shuffle.
+    copies, so whichever ``max_by`` keeps is the same content. One ``max_by`` over a struct of the
+    columns keeps a single sort-based aggregation that later branches reuse; callers that need few
+    columns select them first, so the scan reads only those.
     """
     id_col = ID_COLUMN[osm_type]
-    cols = [c for c in df.columns if c not in (id_col, "version")]
-    return df.groupBy(id_col).agg(
-        F.max("version").alias("version"),
-        *[F.max_by(F.col(c), F.col("version")).alias(c) for c in cols],
+    cols = [c for c in df.columns if c != id_col]
+    return (
+        df.groupBy(id_col)
+        .agg(F.max_by(F.struct(*cols), F.col("version")).alias("r"))
+        .select(id_col, "r.*")
     )
 
 
