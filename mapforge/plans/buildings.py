@@ -100,11 +100,12 @@ def merge_blocks(buildings: DataFrame, cell_size: float = 200.0) -> DataFrame:
 
     ``buildings`` needs ``osm_type, osm_id, geom``.
     """
+    # read three times (both sides of the self-join, then the union): written once
     b = buildings.select(
         feature_key(F.col("osm_type"), F.col("osm_id")).alias("key"),
         feature_label(F.col("osm_type"), F.col("osm_id")).alias("label"),
         "geom",
-    )
+    ).checkpoint(eager=True)
     comp = touching_components(b, "key", "geom", cell_size)
     labelled = b.join(comp, "key", "inner")
     blocks = dissolve(

@@ -276,7 +276,8 @@ def layer_rows(asm: Assembler, targets: list[str] | None = None, only: dict | No
             )
             .select("way_id", "node_refs", "tags")
         )
-        shared = asm.lines(ways, carry=["tags"])
+        # written once to reliable storage: every way layer and the relations read it
+        shared = asm.lines(ways, carry=["tags"]).checkpoint(eager=True)
     parts = []
     for target in targets:
         spec = LAYERS[target]
