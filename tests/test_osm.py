@@ -47,3 +47,29 @@ def test_snapshot_and_changes(spark):
     assert snap == {("node", 1): 2, ("node", 2): 1, ("way", 10): 1, ("relation", 20): 1}
     report = sorted(tuple(r) for r in CH.change_report(osm, "2024-01-01 00:00:00").collect())
     assert report == [("node", 2, "delete", 1, None), ("node", 3, "create", None, 1)]
+
+
+def test_layers_from_odd_elements(spark):
+    from mapforge.plans import layers as L
+
+    # made-up elements near 14°E 51°N: an open way with area tags, building=no, a way with a
+    # missing node, and a relation of another type
+    def node(i, dx, dy):
+        return (i, 1, 1, t(1), True, 14.0 + dx * 1e-4, 51.0 + dy * 1e-4, [])
+
+    nodes = [node(i, dx, dy) for i, (dx, dy) in enumerate([(0, 0), (1, 0), (1, 1), (0, 1)], 1)]
+    nodes += [node(i + 10, dx + 5, dy) for i, (dx, dy) in enumerate([(0, 0), (1, 0), (1, 1), (0, 1)], 1)]
+    ways = [
+        (1, 1, 1, t(1), True, [1, 2, 3, 4], [{"key": "landuse", "value": "forest"}]),
+        (2, 1, 1, t(1), True, [11, 12, 13, 14, 11], [{"key": "building", "value": "no"}]),
+        (3, 1, 1, t(1), True, [1, 2, 77, 3, 4, 1], [{"key": "building", "value": "yes"}]),
+    ]
+    rels = [(9, 1, 1, t(1), True, [{"type": "way", "ref": 2, "role": "outer"}], [{"key": "type", "value": "route"}, {"key": "building", "value": "yes"}])]
+    osm = O.OsmTables(
+        spark.createDataFrame(nodes, O.NODE_SCHEMA),
+        spark.createDataFrame(ways, O.WAY_SCHEMA),
+        spark.createDataFrame(rels, O.RELATION_SCHEMA),
+    )
+    asm = L.Assembler(O.current_tables(osm))
+    got = sorted((r["target"], r["osm_type"], r["osm_id"]) for r in L.layer_rows(asm).collect())
+    assert got == [("building", "way", 2), ("building", "way", 3)]
