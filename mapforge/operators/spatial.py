@@ -49,10 +49,12 @@ def box_pairs(
     cell_size: float,
     left_box: str = "l_box",
     right_box: str = "r_box",
+    keep_cell: bool = False,
 ) -> DataFrame:
     """All pairs of rows whose boxes intersect (closed boxes), each pair once.
 
-    The two sides must have disjoint column names. Rows with a NULL box take no part.
+    The two sides must have disjoint column names. Rows with a NULL box take no part. With
+    ``keep_cell``, ``cell`` (``struct<cx, cy>``) names the grid cell where the pair was found.
     """
     lb = F.col(left_box)
     rb = F.col(right_box)
@@ -74,7 +76,8 @@ def box_pairs(
     home = (F.floor(ref_x / cell_size) == F.col("_cell.cx")) & (
         F.floor(ref_y / cell_size) == F.col("_cell.cy")
     )
-    return joined.filter(overlap & home).drop("_cell", "_rcell")
+    found = joined.filter(overlap & home).drop("_rcell")
+    return found.withColumnRenamed("_cell", "cell") if keep_cell else found.drop("_cell")
 
 
 def line_chunks(df: DataFrame, geom: str = "geom", max_segments: int = 8) -> DataFrame:

@@ -83,11 +83,22 @@ def touching_components(
     right = base.select(
         F.col("k").alias("r_k"), F.col("g").alias("r_g"), F.col("box").alias("r_box")
     )
-    pairs = box_pairs(left, right, cell_size).filter(F.col("l_k") < F.col("r_k"))
-    links = pairs.filter(F.call_function("mf_intersects", F.col("l_g"), F.col("r_g"))).select(
-        F.col("l_k").alias("src"), F.col("r_k").alias("dst")
+    pairs = box_pairs(left, right, cell_size, keep_cell=True).filter(F.col("l_k") < F.col("r_k"))
+    links = pairs.filter(F.call_function("mf_intersects", F.col("l_g"), F.col("r_g")))
+    # components within each region of 8 x 8 cells first (a union-find per region, whose size
+    # the map's density bounds); only the resulting stars go through the distributed rounds,
+    # which then link components across regions
+    region = [F.floor(F.col("cell.cx") / 8).alias("rx"), F.floor(F.col("cell.cy") / 8).alias("ry")]
+    local = links.groupBy(*region).agg(
+        F.call_function(
+            "mf_local_components",
+            F.collect_list(F.struct(F.col("l_k").alias("a"), F.col("r_k").alias("b"))),
+        ).alias("c")
+    )
+    stars = local.select(F.explode("c").alias("c")).select(
+        F.col("c.node").alias("src"), F.col("c.root").alias("dst")
     )
-    cc = connected_components(links)
+    cc = connected_components(stars)
     return (
         base.select("k")
         .join(cc, F.col("k") == F.col("node"), "left")
@@ -109,7 +120,7 @@ def merge_blocks(buildings: DataFrame, cell_size: float = 200.0) -> DataFrame:
     comp = touching_components(b, "key", "geom", cell_size)
     labelled = b.join(comp, "key", "inner")
     blocks = dissolve(
-        labelled, ["component"], "geom", collect="label", cell_sizes=(cell_size * 4,)
+        labelled, ["component"], "geom", collect="label", cell_sizes=(cell_size * 4, cell_size * 32)
     )
     members = F.array_sort(F.col("members"))
     return blocks.select(

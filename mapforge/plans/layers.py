@@ -189,15 +189,11 @@ def extract_layer(
             "y",
             G.point(F.col("x"), F.col("y"), asm.srid).alias("geom"),
         )
-    if shared_lines is not None:
-        layer_lines = _only(shared_lines, "way_id", only, "way").filter(spec.predicate(F.col("tags"))).select(
-            *[c for c in shared_lines.columns if c != "tags"], *_attr_cols(spec)
-        )
-    else:
-        ways = _only(cur.ways, "way_id", only, "way").filter(spec.predicate(F.col("tags"))).select(
-            "way_id", "node_refs", *_attr_cols(spec)
-        )
-        layer_lines = asm.lines(ways, carry=names)
+    if shared_lines is None:
+        shared_lines = shared_way_lines(asm, [spec], only)
+    layer_lines = _only(shared_lines, "way_id", only, "way").filter(
+        spec.predicate(F.col("tags"))
+    ).select(*[c for c in shared_lines.columns if c != "tags"], *_attr_cols(spec))
     if spec.kind == "line":
         lines = layer_lines
         return lines.select(
@@ -214,7 +210,7 @@ def extract_layer(
     rels = _only(cur.relations, "relation_id", only, "relation").filter(
         is_multipolygon(F.col("tags")) & spec.predicate(F.col("tags"))
     ).select("relation_id", "members", *_attr_cols(spec))
-    members = shared_lines if shared_lines is not None else asm.member_lines(rels)
+    members = shared_lines
     rel_rows = relation_areas(rels, members, asm.srid, carry=names).select(
         F.lit("relation").alias("osm_type"),
         F.col("relation_id").alias("osm_id"),
@@ -242,42 +238,36 @@ def import_layers(asm: Assembler, targets: list[str] | None = None) -> DataFrame
     return numbered.select("target", "osm_type", "osm_id", "fid", "attrs", "geom")
 
 
+def shared_way_lines(asm: Assembler, specs: list[LayerSpec], only: dict | None = None) -> DataFrame:
+    """Lines (carrying ``tags``) of every way the given layers need: ways matching a layer's tag
+    rule and member ways of matching area relations, assembled with one node join and written once
+    to reliable storage, since every layer and the relations read them."""
+    cur = asm.current
+    wanted = F.lit(False)
+    rel_wanted = F.lit(False)
+    for spec in specs:
+        wanted = wanted | spec.predicate(F.col("tags"))
+        if spec.kind == "area":
+            rel_wanted = rel_wanted | spec.predicate(F.col("tags"))
+    rels = _only(cur.relations, "relation_id", only, "relation").filter(
+        is_multipolygon(F.col("tags")) & rel_wanted
+    )
+    member_ids = (
+        rels.select(F.explode("members").alias("m"))
+        .filter(F.col("m.type") == "way")
+        .select(F.col("m.ref").alias("way_id"))
+    )
+    tagged = _only(cur.ways, "way_id", only, "way").filter(wanted).select("way_id")
+    needed = tagged.unionByName(member_ids).distinct()
+    ways = cur.ways.join(needed, "way_id", "left_semi").select("way_id", "node_refs", "tags")
+    return asm.lines(ways, carry=["tags"]).checkpoint(eager=True)
+
+
 def layer_rows(asm: Assembler, targets: list[str] | None = None, only: dict | None = None) -> DataFrame:
     """``target, osm_type, osm_id, attrs, geom`` of all layers, without ids."""
     targets = targets or LAYER_ORDER
     way_specs = [LAYERS[t] for t in targets if LAYERS[t].kind != "point"]
-    shared = None
-    if way_specs:
-        # assemble every way any layer needs once: tagged ways and members of area relations
-        cur = asm.current
-        wanted = F.lit(False)
-        rel_wanted = F.lit(False)
-        for spec in way_specs:
-            wanted = wanted | spec.predicate(F.col("tags"))
-            if spec.kind == "area":
-                rel_wanted = rel_wanted | spec.predicate(F.col("tags"))
-        rels = _only(cur.relations, "relation_id", only, "relation").filter(
-            is_multipolygon(F.col("tags")) & rel_wanted
-        )
-        member_ids = (
-            rels.select(F.explode("members").alias("m"))
-            .filter(F.col("m.type") == "way")
-            .select(F.col("m.ref").alias("way_id"), F.lit(True).alias("_member"))
-            .distinct()
-        )
-        tagged = _only(cur.ways, "way_id", only, "way").filter(wanted).select("way_id")
-        ways = (
-            cur.ways.join(
-                tagged.select("way_id", F.lit(True).alias("_tagged")).unionByName(
-                    member_ids.select("way_id", F.col("_member").alias("_tagged"))
-                ).distinct(),
-                "way_id",
-                "left_semi",
-            )
-            .select("way_id", "node_refs", "tags")
-        )
-        # written once to reliable storage: every way layer and the relations read it
-        shared = asm.lines(ways, carry=["tags"]).checkpoint(eager=True)
+    shared = shared_way_lines(asm, way_specs, only) if way_specs else None
     parts = []
     for target in targets:
         spec = LAYERS[target]

@@ -48,6 +48,7 @@ FUNCTIONS = [
     ("mf_drop_collinear", _U + "DropCollinear", GEOM_DDL),
     ("mf_nest_rings", _U + "NestRings", GEOM_DDL),
     ("mf_relation_area", _U + "RelationArea", GEOM_DDL),
+    ("mf_local_components", _U + "LocalComponents", "array<struct<node:bigint,root:bigint>>"),
     (
         "mf_oriented_envelope",
         _U + "OrientedEnvelope",
@@ -91,7 +92,7 @@ def build_jar(force: bool = False) -> str:
 
 def ensure_functions(spark: SparkSession) -> None:
     """Registers the ``mf_*`` shape functions in this session (idempotent)."""
-    if spark.catalog.functionExists("mf_oriented_envelope"):
+    if all(spark.catalog.functionExists(name) for name, _, _ in FUNCTIONS[-2:]):
         return
     try:
         spark.udf.registerJavaFunction(*FUNCTIONS[0])

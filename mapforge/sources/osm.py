@@ -212,7 +212,7 @@ def broken_references(osm_current: OsmTables) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the element tables registered as views under their names.
+# Results stated in SQL (DuckDB) over the element tables as views under their names, for the tests.
 CURRENT_ELEMENTS_SQL = """
 WITH rows AS (
   SELECT 'node' AS osm_type, node_id AS osm_id, version, changeset, ts, visible,
