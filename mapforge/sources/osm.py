@@ -9,8 +9,9 @@ one ``groupBy`` per table with ``max_by``, which Spark combines map-side before
 from __future__ import annotations
 
 import os
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,9 +111,18 @@ def current_tables(osm: OsmTables) -> OsmTables:
     return osm.map(current)
 
 
+def utc_moment(moment) -> Column:
+    """A timestamp literal; text without a zone is read as UTC whatever the session time zone."""
+    if isinstance(moment, str):
+        text = moment.strip()
+        has_zone = text.endswith("Z") or re.search(r"[+-]\d{2}:?\d{2}$", text[10:]) is not None
+        return F.lit(text if has_zone else text + "+00:00").cast("timestamp")
+    return F.lit(moment).cast("timestamp")
+
+
 def as_of(osm: OsmTables, moment) -> OsmTables:
-    """The tables restricted to rows written at or before ``moment``."""
-    t = F.lit(moment).cast("timestamp")
+    """The tables restricted to rows written at or before ``moment`` (UTC unless it says)."""
+    t = utc_moment(moment)
     return osm.map(lambda df, _: df.filter(F.col("ts") <= t))
 
 

@@ -73,3 +73,16 @@ def test_layers_from_odd_elements(spark):
     asm = L.Assembler(O.current_tables(osm))
     got = sorted((r["target"], r["osm_type"], r["osm_id"]) for r in L.layer_rows(asm).collect())
     assert got == [("building", "way", 2), ("building", "way", 3)]
+
+
+def test_moments_are_utc_whatever_the_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = spark.range(1).select(
+            O.utc_moment("2024-01-01 00:00:00").cast("long").alias("a"),
+            O.utc_moment("2024-01-01T00:00:00Z").cast("long").alias("b"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert r["a"] == r["b"] == 1704067200
