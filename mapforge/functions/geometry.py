@@ -366,3 +366,28 @@ def nearest_on_ring(ring, px, py) -> Column:
 def round_geom(g, digits: int = 6) -> Column:
     """Rounds every coordinate; used to make results stable for comparison."""
     return map_points(g, lambda p: xy(F.round(p.x, digits), F.round(p.y, digits)))
+
+
+def exterior_ring(g) -> Column:
+    """The shell of a Polygon as a LineString; NULL for every other kind, MultiPolygon included."""
+    gc = _c(g)
+    shell = F.try_element_at(F.try_element_at(gc.parts, F.lit(1)), F.lit(1))
+    return F.when(
+        (gc.kind == "Polygon") & shell.isNotNull(),
+        geometry("LineString", gc.srid, F.array(F.array(shell))),
+    )
+
+
+def direction_line(x, y, length, azimuth_deg, srid) -> Column:
+    """A two-point line from (x, y) running ``length`` metres along an azimuth (degrees clockwise
+    from grid north): to (x + L sin a, y + L cos a)."""
+    a = F.radians(_c(azimuth_deg) if not isinstance(azimuth_deg, (int, float)) else F.lit(azimuth_deg))
+    L = _c(length) if not isinstance(length, (int, float)) else F.lit(float(length))
+    end = xy(_c(x) + L * F.sin(a), _c(y) + L * F.cos(a))
+    return linestring(F.array(xy(x, y), end), srid)
+
+
+def is_collapsed(g) -> Column:
+    """True for NULL and empty geometries, which a generalization step may leave behind."""
+    gc = _c(g)
+    return gc.isNull() | (F.coalesce(F.size(gc.parts), F.lit(0)) <= 0)

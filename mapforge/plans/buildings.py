@@ -257,11 +257,19 @@ def size_classes(blocks: DataFrame, keep_area: float = 100.0, symbol_area: float
     return blocks.select("lead", "area", cls.alias("size_class"))
 
 
+def missing_features(source: DataFrame, result: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of ``source`` without a row in ``result`` on the keys ``on``: what a step lost."""
+    return source.join(result.select(*on).distinct(), on, "left_anti")
+
+
+def drop_collapsed(df: DataFrame, geom: str = "geom") -> DataFrame:
+    """Drops rows whose geometry is NULL or empty, as a shrinking buffer can leave."""
+    return df.filter(~G.is_collapsed(F.col(geom)))
+
+
 def dropped_blocks(blocks: DataFrame, simplified: DataFrame) -> DataFrame:
     """``lead, area, n_members`` of blocks without a row in the simplified table."""
-    return blocks.join(simplified.select("lead"), "lead", "left_anti").select(
-        "lead", "area", "n_members"
-    )
+    return missing_features(blocks, simplified, ["lead"]).select("lead", "area", "n_members")
 
 
 def rotate_about_centroid(df: DataFrame, degrees: float = 30.0) -> DataFrame:

@@ -279,3 +279,68 @@ WHERE NOT (ref_type = 'node' AND ref IN (SELECT node_id FROM cur_node))
   AND NOT (ref_type = 'way' AND ref IN (SELECT way_id FROM cur_way))
   AND NOT (ref_type = 'relation' AND ref IN (SELECT relation_id FROM cur_rel))
 """
+
+
+def read_osm_xml(spark: SparkSession, path: str) -> OsmTables:
+    """Reads an OSM XML file (``<node>``, ``<way>``, ``<relation>`` elements with ``<tag k v>``,
+    ``<nd ref>`` and ``<member type ref role>`` children) into the three element tables, with the
+    same schemas as the Parquet tables. Uses Spark's XML source, one pass per element kind.
+    """
+
+    def read(row_tag: str, schema: T.StructType) -> DataFrame:
+        return spark.read.format("xml").option("rowTag", row_tag).schema(schema).load(path)
+
+    tag = T.StructType([T.StructField("_k", T.StringType()), T.StructField("_v", T.StringType())])
+    common = [
+        T.StructField("_id", T.LongType()),
+        T.StructField("_version", T.IntegerType()),
+        T.StructField("_changeset", T.LongType()),
+        T.StructField("_timestamp", T.TimestampType()),
+        T.StructField("_visible", T.StringType()),
+        T.StructField("tag", T.ArrayType(tag)),
+    ]
+    node_xml = T.StructType(common + [T.StructField("_lon", T.DoubleType()), T.StructField("_lat", T.DoubleType())])
+    way_xml = T.StructType(common + [T.StructField("nd", T.ArrayType(T.StructType([T.StructField("_ref", T.LongType())])))])
+    member = T.StructType(
+        [
+            T.StructField("_type", T.StringType()),
+            T.StructField("_ref", T.LongType()),
+            T.StructField("_role", T.StringType()),
+        ]
+    )
+    rel_xml = T.StructType(common + [T.StructField("member", T.ArrayType(member))])
+
+    def base(df: DataFrame, id_col: str):
+        visible = F.coalesce(F.lower(F.col("_visible")) != "false", F.lit(True))
+        tags = F.coalesce(
+            F.transform("tag", lambda t: F.struct(t._k.alias("key"), t._v.alias("value"))),
+            F.array().cast(TAGS),
+        )
+        return [
+            F.col("_id").alias(id_col),
+            F.coalesce(F.col("_version"), F.lit(1)).alias("version"),
+            F.coalesce(F.col("_changeset"), F.lit(0)).cast("long").alias("changeset"),
+            F.col("_timestamp").alias("ts"),
+            visible.alias("visible"),
+        ], tags
+
+    nodes = read("node", node_xml)
+    cols, tags = base(nodes, "node_id")
+    nodes = nodes.select(*cols, F.col("_lon").alias("lon"), F.col("_lat").alias("lat"), tags.alias("tags"))
+    ways = read("way", way_xml)
+    cols, tags = base(ways, "way_id")
+    refs = F.coalesce(F.transform("nd", lambda n: n._ref), F.array().cast("array<bigint>"))
+    ways = ways.select(*cols, refs.alias("node_refs"), tags.alias("tags"))
+    rels = read("relation", rel_xml)
+    cols, tags = base(rels, "relation_id")
+    members = F.coalesce(
+        F.transform(
+            "member", lambda m: F.struct(m._type.alias("type"), m._ref.alias("ref"), m._role.alias("role"))
+        ),
+        F.array().cast(MEMBER_ARRAY),
+    )
+    rels = rels.select(*cols, members.alias("members"), tags.alias("tags"))
+    return OsmTables(nodes, ways, rels)
+
+
+MEMBER_ARRAY = "array<struct<type:string,ref:bigint,role:string>>"
