@@ -4,7 +4,6 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from mapforge import jobs

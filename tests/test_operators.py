@@ -4,7 +4,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from mapforge.operators.components import connected_components
 from mapforge.operators.ids import assign_ids
