@@ -66,3 +66,28 @@ def test_missing_features(spark):
     a = spark.createDataFrame([(1,), (2,), (3,)], "k int")
     b = spark.createDataFrame([(2,), (2,)], "k int")
     assert sorted(r["k"] for r in missing_features(a, b, ["k"]).collect()) == [1, 3]
+
+
+def test_stored_layer_window_read_is_pushed_down(spark, tmp_path):
+    from mapforge.sources.layers import read_layer, write_layer
+
+    rows = [(k + 1, polygon(rect(1000 * (k % 10), 1000 * (k // 10), 50, 50))) for k in range(100)]
+    df = geom_df(spark, rows, "fid bigint")
+    path = str(tmp_path / "layer")
+    assert write_layer(df, path) == 100
+    window = (0.0, 0.0, 1500.0, 1500.0)
+    got = read_layer(spark, path, window)
+    assert sorted(r["fid"] for r in got.collect()) == [1, 2, 11, 12]
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = got._jdf.queryExecution().explainString(mode)
+    assert "LessThanOrEqual(min_x,1500.0)" in plan and "GreaterThanOrEqual(max_y,0.0)" in plan
+    # a rerun replaces the table instead of appending to it
+    assert write_layer(df, path) == 100
+
+
+def test_write_refuses_repeated_keys(spark, tmp_path):
+    from mapforge.sources.layers import write_layer
+
+    df = geom_df(spark, [(1, polygon(rect(0, 0, 1, 1))), (1, polygon(rect(5, 5, 1, 1)))], "fid bigint")
+    with pytest.raises(ValueError):
+        write_layer(df, str(tmp_path / "bad"))
