@@ -195,15 +195,14 @@ def refresh_map(osm: O.OsmTables, root: str, moment, stamp: str) -> DataFrame:
             df = store.read(t).select("target", "osm_type", "osm_id", "attrs", "geom")
             old = df if old is None else old.unionByName(df)
         patched = patch_layers(old, latest, only)
-        store.write("_import", patched, stamp, key=("target", "osm_type", "osm_id"))
-        staged = store.read("_import")
+        numbered = assign_ids(patched, ["osm_type", "osm_id"], group_by=["target"]).select(
+            "target", "osm_type", "osm_id", "fid", "attrs", "geom"
+        )
+        store.write("_import", numbered, stamp, key=("target", "osm_type", "osm_id"))
+        staged = store.read("_import").drop("min_x", "min_y", "max_x", "max_y")
         for t in L.LAYER_ORDER:
             if store.done(t, stamp) is None:
-                rows = staged.filter(F.col("target") == t).drop("min_x", "min_y", "max_x", "max_y")
-                numbered = assign_ids(rows, ["osm_type", "osm_id"]).select(
-                    "target", "osm_type", "osm_id", "fid", "attrs", "geom"
-                )
-                store.write(t, numbered, stamp)
+                store.write(t, staged.filter(F.col("target") == t), stamp)
     for t, table in STATE_TABLES.items():
         if store.done(table, stamp) is None:
             store.write(table, latest.of(t), stamp, key=None)

@@ -46,12 +46,9 @@ def write_layer(
 ) -> int:
     """Writes ``df`` to ``path`` whole, with box columns, sorted by grid cell; returns the row count.
 
-    Refuses to write when ``key`` is NULL or repeated in some row.
+    Refuses to write when ``key`` is NULL or repeated in some row: the key is checked on the staged
+    files, so the input is computed once, and a refused table never replaces the old one.
     """
-    if key:
-        bad = key_violations(df, list(key))
-        if not bad.isEmpty():
-            raise ValueError(f"key {list(key)} is NULL or repeated in {path}")
     out = df if "geom" not in df.columns or "min_x" in df.columns else with_box(df)
     if "min_x" in out.columns:
         cx = F.floor(F.col("min_x") / cell_size)
@@ -60,10 +57,21 @@ def write_layer(
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
     out.write.mode("overwrite").parquet(staging)
     spark = df.sparkSession
+    if key:
+        bad = key_violations(spark.read.parquet(staging), list(key))
+        if not bad.isEmpty():
+            _remove(spark, staging)
+            raise ValueError(f"key {list(key)} is NULL or repeated in {path}")
     _replace(spark, staging, path)
     return spark.read.parquet(path).count()
 
 
+def _remove(spark: SparkSession, staging: str) -> None:
+    """Deletes a staging folder this module wrote in the same call."""
+    p, fs = _fs(spark, staging)
+    fs.delete(p, True)
+
+
 def _replace(spark: SparkSession, staging: str, path: str) -> None:
     """Moves a finished folder onto ``path`` through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
