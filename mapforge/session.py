@@ -64,30 +64,40 @@ def _pyspark_jars() -> str:
 
 
 def build_jar(force: bool = False) -> str:
-    """Compiles the JTS adapter into ``JAR_PATH`` unless an up-to-date jar is there."""
+    """Compiles the JTS adapter into ``JAR_PATH`` unless an up-to-date jar is there.
+
+    When the package folder cannot be written, the jar is built in a fresh temporary folder
+    instead (enough for a local session; clusters get a prebuilt jar through ``--jars``).
+    """
     sources = sorted(glob.glob(os.path.join(_SRC, "**", "*.java"), recursive=True))
     newest = max(os.path.getmtime(s) for s in sources)
     with _LOCK:
         if not force and os.path.exists(JAR_PATH) and os.path.getmtime(JAR_PATH) >= newest:
             return JAR_PATH
-        os.makedirs(_BUILD, exist_ok=True)
-        classes = tempfile.mkdtemp(prefix="classes-", dir=_BUILD)
+        try:
+            os.makedirs(_BUILD, exist_ok=True)
+            build_dir, jar_path = _BUILD, JAR_PATH
+            classes = tempfile.mkdtemp(prefix="classes-", dir=build_dir)
+        except OSError:
+            build_dir = tempfile.mkdtemp(prefix="mapforge-jar-")
+            jar_path = os.path.join(build_dir, "mapforge-jts.jar")
+            classes = tempfile.mkdtemp(prefix="classes-", dir=build_dir)
         cp = os.path.join(_pyspark_jars(), "*")
         subprocess.run(
             ["javac", "-nowarn", "-encoding", "UTF-8", "-cp", cp, "-d", classes, *sources],
             check=True,
             capture_output=True,
         )
-        tmp_jar = JAR_PATH + f".{os.getpid()}.tmp"
+        tmp_jar = jar_path + f".{os.getpid()}.tmp"
         subprocess.run(["jar", "cf", tmp_jar, "-C", classes, "."], check=True, capture_output=True)
-        os.replace(tmp_jar, JAR_PATH)
+        os.replace(tmp_jar, jar_path)
         for root, dirs, files in os.walk(classes, topdown=False):
             for f in files:
                 os.remove(os.path.join(root, f))
             for d in dirs:
                 os.rmdir(os.path.join(root, d))
         os.rmdir(classes)
-    return JAR_PATH
+    return jar_path
 
 
 def ensure_functions(spark: SparkSession) -> None:
