@@ -51,11 +51,13 @@ def project_nodes_utm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_way_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current way as a projected line in node order, with its closedness, vertex count and length."""
     asm = _assembler(spark, data_dir)
     return asm.lines(asm.current.ways).select("way_id", "is_closed", "n_points", "length", "geom")
 
 
 def assemble_way_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every closed current way whose ring is a simple outline, as a one-part projected multipolygon."""
     from mapforge.operators.assemble import way_areas
 
     asm = _assembler(spark, data_dir)
@@ -63,6 +65,7 @@ def assemble_way_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_multipolygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current multipolygon relation whose member ways close into non-crossing rings."""
     from mapforge.operators.assemble import relation_areas
 
     asm = _assembler(spark, data_dir)
@@ -81,39 +84,47 @@ _AREA_COLS = ["fid", "osm_type", "osm_id", "name", "area", "geom"]
 
 
 def extract_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest layer: areas tagged landuse=forest or natural=wood."""
     return _layer(spark, data_dir, "forest", _AREA_COLS)
 
 
 def extract_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The water layer: areas tagged natural=water or waterway=riverbank."""
     return _layer(spark, data_dir, "water", _AREA_COLS)
 
 
 def extract_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The building layer: areas that have a building tag, any value."""
     cols = ["fid", "osm_type", "osm_id", "name", "house_number", "area", "geom"]
     return _layer(spark, data_dir, "building", cols)
 
 
 def extract_waterways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waterway layer: ways tagged as stream, river, canal, drain or ditch."""
     cols = ["fid", "osm_id", "name", "type", "tunnel", "layer", "intermittent", "is_closed"]
     return _layer(spark, data_dir, "waterway", cols + ["length", "geom"])
 
 
 def extract_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address layer: current nodes with a house number or street."""
     cols = ["fid", "osm_id", "street", "house_number", "postcode", "city", "x", "y"]
     return _layer(spark, data_dir, "address", cols, narrow_positions=False)
 
 
 def extract_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic layer: ways with a highway or railway tag, with eleven attributes."""
     attrs = [c for c, _ in L.LAYERS["traffic"].attrs]
     return _layer(spark, data_dir, "traffic", ["fid", "osm_id", *attrs, "is_closed", "length", "geom"])
 
 
 def extract_power_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The power line layer: ways with a power tag, closed outlines included."""
     cols = ["fid", "osm_id", "power", "is_closed", "length", "geom"]
     return _layer(spark, data_dir, "power_lines", cols)
 
 
 def extract_power_towers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The power tower layer: current nodes with a power tag."""
     return _layer(
         spark, data_dir, "power_towers", ["fid", "osm_id", "power", "x", "y"], narrow_positions=False
     )
@@ -141,28 +152,34 @@ def merge_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simplify_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks simplified with right-angle-keeping buffers; restored, squared or dropped when they vanish."""
     return B.simplify_blocks(_blocks(spark, data_dir))
 
 
 def building_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many blocks, and how much area, each building outcome takes."""
     blocks = _blocks(spark, data_dir).checkpoint(eager=True)
     return B.outcome_summary(blocks, B.simplify_blocks(blocks))
 
 
 def dropped_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks the building generalization drops, for completeness review."""
     blocks = _blocks(spark, data_dir).checkpoint(eager=True)
     return B.dropped_blocks(blocks, B.simplify_blocks(blocks))
 
 
 def filter_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks sorted into the area classes of the building generalization."""
     return B.size_classes(_blocks(spark, data_dir))
 
 
 def feature_orientation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each block's orientation: the side direction of its least-area rectangle, modulo 90."""
     return B.with_orientation(_blocks(spark, data_dir)).select("lead", "orientation")
 
 
 def square_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An oriented 8 x 8 m square on every block's centroid."""
     return B.square_symbols(_blocks(spark, data_dir))
 
 
@@ -171,6 +188,7 @@ def _footprints(spark, data_dir) -> DataFrame:
 
 
 def convex_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The convex hull of every building footprint, with its area and corners."""
     hull = F.call_function("mf_drop_collinear", F.call_function("mf_convex_hull", F.col("geom")))
     return _footprints(spark, data_dir).select(
         "osm_type", "osm_id", hull.alias("geom")
@@ -184,6 +202,7 @@ def convex_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oriented_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least-area rectangle around every footprint with a side along a hull edge."""
     env = B.oriented_envelope(F.col("geom"))
     return _footprints(spark, data_dir).select("osm_type", "osm_id", env.alias("e")).select(
         "osm_type",
@@ -196,6 +215,7 @@ def oriented_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def morph_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Footprints after the mitred buffer chain that removes parts up to six metres wide."""
     out = B.buffer_chain(F.col("geom"), (-3.0, 1.0, 5.0, -3.0), **B.MITRE)
     staged = _footprints(spark, data_dir).select("osm_type", "osm_id", out.alias("g"))
     return staged.select(
@@ -208,6 +228,7 @@ def morph_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simplify_vw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Footprints simplified by Visvalingam-Whyatt, rings never below four points."""
     out = F.call_function("mf_simplify_vw", F.col("geom"), F.lit(3.0))
     staged = _footprints(spark, data_dir).select("osm_type", "osm_id", out.alias("geom"))
     return staged.select(
@@ -220,6 +241,7 @@ def simplify_vw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rotate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Footprints turned 30 degrees about their own centroid, with their new boxes."""
     rotated = B.rotate_about_centroid(_footprints(spark, data_dir), 30.0)
     box = G.bbox(F.col("geom"))
     return rotated.select(
@@ -264,11 +286,13 @@ def generalize_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generalize_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water generalized with the land cover recipe."""
     water = L.extract_layer(_assembler(spark, data_dir), L.LAYERS["water"])
     return LC.generalize_numbered(water)
 
 
 def landcover_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest recipe under several parameter sets, compared by what survives."""
     forest = _forest(spark, data_dir).checkpoint(eager=True)
     return LC.sweep(forest)
 
@@ -288,22 +312,27 @@ def touching_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sieve_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest features with small shells and holes removed and the rest re-nested."""
     return LC.sieve_features(_forest(spark, data_dir), 156.0)
 
 
 def simplify_dp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest outlines simplified ring by ring with Douglas-Peucker."""
     return LC.simplify_features(_forest(spark, data_dir), 5.0)
 
 
 def forest_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine generalization variants per forest feature, by area, parts and vertices."""
     return LC.compare_variants(_forest(spark, data_dir), LC.FOREST_VARIANTS)
 
 
 def building_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine mitred variants per building footprint, by area, parts and vertices."""
     return LC.compare_variants(_footprints(spark, data_dir), LC.BUILDING_VARIANTS, drop_collinear=True)
 
 
 def explode_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area feature split into its single polygons."""
     asm = _assembler(spark, data_dir)
     out = None
     for target in ("forest", "water", "building"):
@@ -326,6 +355,7 @@ def explode_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forest feature split into its rings, each measured on its own."""
     forest = _forest(spark, data_dir)
     parts = forest.select("osm_type", "osm_id", F.col("geom.srid").alias("srid"), F.explode("geom.parts").alias("rings"))
     rings = parts.select("osm_type", "osm_id", "srid", F.posexplode("rings").alias("i", "ring"))
@@ -340,11 +370,13 @@ def explode_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area, length, perimeter, centroid, box and vertex count of every imported feature."""
     layers = L.import_layers(_assembler(spark, data_dir, narrow_positions=False))
     return MS.measure(layers)
 
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-layer monitoring figures: counts, vertices, totals and unnamed features."""
     layers = L.import_layers(_assembler(spark, data_dir, narrow_positions=False))
     return MS.summarize_layers(layers)
 
@@ -353,10 +385,12 @@ def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_ewkt_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The EWKT text of the displacement inputs parsed into geometry with its SRID."""
     return EW.parse_layers(spark, data_dir)
 
 
 def conform_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every displacement input row kept or quarantined with the first reason that applies."""
     return EW.conform_report(spark, data_dir)
 
 
@@ -369,14 +403,17 @@ def _power(spark, data_dir) -> D.PowerLineJob:
 
 
 def filter_road_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roads of the classes that displace power lines, matched exactly."""
     return D.filter_classes(EW.read_table(spark, data_dir, "highway")).select("fid", "highway")
 
 
 def explode_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex of the kept power lines with its 1-based position."""
     return D.line_vertices(EW.kept(spark, data_dir, "power_line"))
 
 
 def buffer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road symbols: roads buffered by 20 m with round ends and joins."""
     roads = EW.kept(spark, data_dir, "highway")
     sym = B.buffer(F.col("geom"), 20.0)
     return roads.select("fid", sym.alias("geom")).select(
@@ -388,6 +425,7 @@ def buffer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_bearings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end, bearing and straight distance of every road."""
     v = G.vertices(F.col("geom"))
     roads = EW.kept(spark, data_dir, "highway").select(
         "fid", F.try_element_at(v, F.lit(1)).alias("s"), F.try_element_at(v, F.lit(-1)).alias("e")
@@ -404,6 +442,7 @@ def line_bearings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def translate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guideposts shifted 100 m east and 50 m south."""
     moved = EW.kept(spark, data_dir, "guidepost").select(
         "fid", G.translate(F.col("geom"), F.lit(100.0), F.lit(-50.0)).alias("geom")
     )
@@ -412,10 +451,12 @@ def translate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spatial_intersects_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guidepost and road pairs whose symbols meet, with their distance."""
     return _guideposts(spark, data_dir).pairs().select("g_fid", "h_fid", "dist")
 
 
 def guidepost_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per guidepost, the nearby road area it must leave, as connected polygons."""
     conflicts = _guideposts(spark, data_dir).conflicts()
     box = G.bbox(F.col("geom"))
     keyed = conflicts.select("*", box.min_x.alias("_x"), box.min_y.alias("_y"))
@@ -425,26 +466,32 @@ def guidepost_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guidepost_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conflict polygon, the move that puts the guidepost 30 m beyond it."""
     return _guideposts(spark, data_dir).directions().select("g_fid", "dist", "shift", "dx", "dy")
 
 
 def displace_guideposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept guidepost, moved out of road symbols or left in place."""
     return _guideposts(spark, data_dir).displaced()
 
 
 def guidepost_displacement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guideposts kept and moved, and how far, by distance to the nearest road."""
     return _guideposts(spark, data_dir).summary()
 
 
 def residual_guidepost_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moved guideposts whose symbol still meets a road symbol."""
     return _guideposts(spark, data_dir).residual()
 
 
 def power_line_vertex_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power-line vertices within the symbol distance of a main road."""
     return _power(spark, data_dir).conflicts()
 
 
 def displace_power_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power lines rebuilt with the vertices near main roads moved away."""
     return _power(spark, data_dir).displaced()
 
 
@@ -452,18 +499,22 @@ def displace_power_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or NULL keys of the six input tables."""
     return MS.key_violation_report(spark, data_dir)
 
 
 def osm_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References from current ways and relations to elements that are not current."""
     return O.broken_references(O.current_tables(O.read_osm(spark, data_dir)))
 
 
 def osm_snapshot_at(spark: SparkSession, data_dir: str, moment: str = DEFAULT_MOMENT) -> DataFrame:
+    """The elements visible as of a moment, from the version history."""
     return O.snapshot_at(O.read_osm(spark, data_dir), moment)
 
 
 def osm_apply_changes(spark: SparkSession, data_dir: str, moment: str = DEFAULT_MOMENT) -> DataFrame:
+    """What changed for each element between a moment's snapshot and the current state."""
     return CH.change_report(O.read_osm(spark, data_dir), moment)
 
 

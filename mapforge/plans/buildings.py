@@ -43,6 +43,7 @@ def feature_key(osm_type: Column, osm_id: Column) -> Column:
 
 
 def buffer(geom: Column, distance: float, quad_segs=8, cap="round", join="round", mitre_limit=5.0):
+    """Grows (or, negative, shrinks) a geometry; round, flat or square ends and round, mitre or bevel joins."""
     return F.call_function(
         "mf_buffer",
         geom,
@@ -57,6 +58,7 @@ def buffer(geom: Column, distance: float, quad_segs=8, cap="round", join="round"
 def buffer_chain(
     geom: Column, distances: Sequence[float], quad_segs=8, cap="round", join="round", mitre_limit=5.0
 ):
+    """Buffers by each distance in turn; a chain of negative then positive distances opens or closes a shape."""
     return F.call_function(
         "mf_buffer_chain",
         geom,
@@ -134,12 +136,14 @@ def merge_blocks(buildings: DataFrame, cell_size: float = 200.0) -> DataFrame:
 
 
 def merge_buildings(buildings: DataFrame, cell_size: float = 200.0) -> DataFrame:
+    """Blocks of touching footprints with ``fid`` numbering them by lead."""
     blocks = merge_blocks(buildings, cell_size)
     numbered = assign_ids(blocks, ["lead"])
     return numbered.select("fid", "lead", "members", "n_members", "n_parts", "area", "geom")
 
 
 def oriented_envelope(geom: Column) -> Column:
+    """``struct<area, width, length, angle, geom>`` of the least-area rectangle along a hull edge."""
     return F.call_function("mf_oriented_envelope", geom)
 
 

@@ -30,6 +30,7 @@ from mapforge.sources.osm import OsmTables
 
 @dataclass(frozen=True)
 class LayerSpec:
+    """One imported layer: its name, geometry kind, tag rule and attribute columns."""
     target: str
     kind: str  # "area", "line" or "point"
     predicate: Callable[[Column], Column]
@@ -118,6 +119,7 @@ def _attr_names(spec: LayerSpec) -> list[str]:
 
 
 def is_multipolygon(tags: Column) -> Column:
+    """True for relations tagged type=multipolygon, as written."""
     return TG.equals(tags, "type", "multipolygon")
 
 

@@ -108,6 +108,7 @@ def current(df: DataFrame, osm_type: str) -> DataFrame:
 
 
 def current_tables(osm: OsmTables) -> OsmTables:
+    """All three tables resolved to current elements."""
     return osm.map(current)
 
 
