@@ -81,3 +81,28 @@ def test_assign_ids_dense_per_group(spark):
     for g in ("a", "b", "c"):
         mine = sorted((r["k"], r["fid"]) for r in out if r["g"] == g)
         assert [f for _, f in mine] == list(range(1, len(mine) + 1))
+
+
+rects = st.lists(
+    st.tuples(st.integers(0, 60), st.integers(0, 60), st.integers(1, 12), st.integers(1, 12)),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(rows=rects, cell=st.sampled_from([7.0, 25.0, 500.0]))
+def test_touching_components_equal_brute_force(spark, rows, cell):
+    from helpers import geom_df, polygon, rect
+    from mapforge.plans.buildings import touching_components
+
+    df = geom_df(spark, [(k, polygon(rect(x, y, w, h))) for k, (x, y, w, h) in enumerate(rows)], "key bigint")
+    got = {r["key"]: r["component"] for r in touching_components(df, "key", "geom", cell).collect()}
+    # closed axis-aligned rectangles meet exactly when their extents overlap, touching included
+    edges = [
+        (i, j)
+        for i, (x, y, w, h) in enumerate(rows)
+        for j, (u, v, s, t) in enumerate(rows)
+        if i < j and x <= u + s and u <= x + w and y <= v + t and v <= y + h
+    ]
+    assert got == union_find(len(rows), edges)
