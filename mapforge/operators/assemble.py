@@ -154,3 +154,18 @@ def relation_areas(
         "geom",
         *carry,
     )
+
+
+def make_lines(
+    vertices: DataFrame, by: list[str], order: str, srid, x: str = "x", y: str = "y"
+) -> DataFrame:
+    """One LineString per ``by`` group from its vertex rows in ``order``; NULL points are skipped.
+
+    A shuffle keeps no row order, so the vertices are collected with their position and sorted.
+    """
+    pts = vertices.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+    grouped = pts.groupBy(*by).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), G.xy(x, y).alias("p")))).alias("v")
+    )
+    line = G.linestring(F.transform("v", lambda v: v.p), srid)
+    return grouped.select(*by, line.alias("geom"))

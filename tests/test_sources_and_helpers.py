@@ -91,3 +91,17 @@ def test_write_refuses_repeated_keys(spark, tmp_path):
     df = geom_df(spark, [(1, polygon(rect(0, 0, 1, 1))), (1, polygon(rect(5, 5, 1, 1)))], "fid bigint")
     with pytest.raises(ValueError):
         write_layer(df, str(tmp_path / "bad"))
+
+
+def test_vertices_round_trip_to_lines(spark, sf_small):
+    from mapforge import jobs
+    from mapforge.operators.assemble import make_lines
+    from mapforge.sources import ewkt as EW
+
+    lines = EW.kept(spark, sf_small, "power_line").select("fid", "geom")
+    rebuilt = make_lines(jobs.explode_vertices(spark, sf_small), ["fid"], "pid", 32638)
+    want = {r["fid"]: r["geom"] for r in lines.collect()}
+    got = {r["fid"]: r["geom"] for r in rebuilt.collect()}
+    assert got.keys() == want.keys()
+    for fid, g in want.items():
+        assert got[fid]["parts"] == g["parts"] and got[fid]["srid"] == g["srid"]
