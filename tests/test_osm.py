@@ -86,3 +86,19 @@ def test_moments_are_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert r["a"] == r["b"] == 1704067200
+
+
+def test_applying_changes_twice_changes_nothing(spark):
+    osm = tables(spark)
+    before, after = CH.split_at(osm, "2024-01-01 00:00:00")
+    once = CH.apply_changes(CH.latest_tables(before), after)
+    twice = CH.apply_changes(once, after)
+
+    def state(t):
+        return sorted(tuple(r) for r in CH.visible_versions(t).collect())
+
+    assert state(once) == state(twice)
+    assert state(once) == sorted(
+        (r["osm_type"], r["osm_id"], r["version"])
+        for r in O.element_summary(O.current_tables(osm)).collect()
+    )
