@@ -2,18 +2,21 @@
 
 The shape algebra (buffer, union, intersection, hull, simplification) runs in the JVM through the
 JTS library that ships with PySpark. ``mapforge/jvm/src`` holds a small adapter between the geometry
-struct and JTS; it is compiled once into ``mapforge/jvm/build/mapforge-jts.jar`` and added to the
-session with ``ADD JAR``, which also ships it to every executor. On a cluster, build the jar ahead
-of time (``python -m mapforge.session``) and pass it with ``--jars``.
+struct and JTS. Its jar comes with the package (``mapforge/jvm/mapforge-jts.jar``) and is added to the
+session with ``ADD JAR``, which also ships it to every executor. After changing the sources, rebuild
+the jar with ``python -m mapforge.session``.
 """
 
 from __future__ import annotations
 
 import glob
+import hashlib
 import os
+import shutil
 import subprocess
 import tempfile
 import threading
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -21,8 +24,8 @@ from mapforge.functions.geometry import GEOM_DDL
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
 _SRC = os.path.join(_HERE, "jvm", "src")
-_BUILD = os.path.join(_HERE, "jvm", "build")
-JAR_PATH = os.path.join(_BUILD, "mapforge-jts.jar")
+JAR_PATH = os.path.join(_HERE, "jvm", "mapforge-jts.jar")
+_DIGEST_ENTRY = "META-INF/sources.sha256"
 _LOCK = threading.Lock()
 
 _U = "mapforge.jts.Udfs$"
@@ -57,47 +60,58 @@ FUNCTIONS = [
 ]
 
 
-def _pyspark_jars() -> str:
-    import pyspark
+def _digest(sources: list[str]) -> str:
+    """Fingerprint of the adapter's sources, stored in the jar so that a stale one is noticed."""
+    seen = hashlib.sha256()
+    for path in sources:
+        with open(path, "rb") as f:
+            seen.update(f.read())
+    return seen.hexdigest()
 
-    return os.path.join(os.path.dirname(pyspark.__file__), "jars")
+
+def _jar_digest(path: str) -> str | None:
+    try:
+        with zipfile.ZipFile(path) as jar:
+            return jar.read(_DIGEST_ENTRY).decode()
+    except (OSError, KeyError, zipfile.BadZipFile):
+        return None
 
 
-def build_jar(force: bool = False) -> str:
-    """Compiles the JTS adapter into ``JAR_PATH`` unless an up-to-date jar is there.
+def build_jar(spark: SparkSession) -> str:
+    """The adapter's jar: the shipped one, or a fresh build when the sources were changed.
 
-    When the package folder cannot be written, the jar is built in a fresh temporary folder
-    instead (enough for a local session; clusters get a prebuilt jar through ``--jars``).
+    The class path for the compiler is the running session's own, so it does not matter where or
+    how PySpark is installed. A changed adapter is built in a temporary folder when the package
+    folder cannot be written. Without a compiler the shipped jar is used as it is.
     """
     sources = sorted(glob.glob(os.path.join(_SRC, "**", "*.java"), recursive=True))
-    newest = max(os.path.getmtime(s) for s in sources)
+    wanted = _digest(sources)
     with _LOCK:
-        if not force and os.path.exists(JAR_PATH) and os.path.getmtime(JAR_PATH) >= newest:
+        if not sources or _jar_digest(JAR_PATH) == wanted:
+            return JAR_PATH
+        if shutil.which("javac") is None and os.path.exists(JAR_PATH):
             return JAR_PATH
-        try:
-            os.makedirs(_BUILD, exist_ok=True)
-            build_dir, jar_path = _BUILD, JAR_PATH
-            classes = tempfile.mkdtemp(prefix="classes-", dir=build_dir)
-        except OSError:
-            build_dir = tempfile.mkdtemp(prefix="mapforge-jar-")
-            jar_path = os.path.join(build_dir, "mapforge-jts.jar")
-            classes = tempfile.mkdtemp(prefix="classes-", dir=build_dir)
-        cp = os.path.join(_pyspark_jars(), "*")
-        subprocess.run(
-            ["javac", "-nowarn", "-encoding", "UTF-8", "-cp", cp, "-d", classes, *sources],
-            check=True,
-            capture_output=True,
-        )
-        tmp_jar = jar_path + f".{os.getpid()}.tmp"
-        subprocess.run(["jar", "cf", tmp_jar, "-C", classes, "."], check=True, capture_output=True)
-        os.replace(tmp_jar, jar_path)
-        for root, dirs, files in os.walk(classes, topdown=False):
-            for f in files:
-                os.remove(os.path.join(root, f))
-            for d in dirs:
-                os.rmdir(os.path.join(root, d))
-        os.rmdir(classes)
-    return jar_path
+        class_path = spark._jvm.java.lang.System.getProperty("java.class.path")
+        with tempfile.TemporaryDirectory(prefix="mapforge-classes-") as classes:
+            subprocess.run(
+                ["javac", "-nowarn", "--release", "17", "-encoding", "UTF-8", "-cp", class_path]
+                + ["-d", classes, *sources],
+                check=True,
+                capture_output=True,
+            )
+            target = JAR_PATH
+            if not os.access(os.path.dirname(JAR_PATH), os.W_OK):
+                target = os.path.join(tempfile.mkdtemp(prefix="mapforge-jar-"), "mapforge-jts.jar")
+            staged = f"{target}.{os.getpid()}.tmp"
+            with zipfile.ZipFile(staged, "w", zipfile.ZIP_DEFLATED) as jar:
+                jar.writestr("META-INF/MANIFEST.MF", "Manifest-Version: 1.0\n\n")
+                jar.writestr(_DIGEST_ENTRY, wanted)
+                for folder, _, files in sorted(os.walk(classes)):
+                    for name in sorted(files):
+                        path = os.path.join(folder, name)
+                        jar.write(path, os.path.relpath(path, classes))
+            os.replace(staged, target)
+    return target
 
 
 def ensure_functions(spark: SparkSession) -> None:
@@ -107,7 +121,7 @@ def ensure_functions(spark: SparkSession) -> None:
     try:
         spark.udf.registerJavaFunction(*FUNCTIONS[0])
     except Exception:
-        spark.sql(f"ADD JAR '{build_jar()}'")
+        spark.sql(f"ADD JAR '{build_jar(spark)}'")
     for name, cls, rtype in FUNCTIONS:
         spark.udf.registerJavaFunction(name, cls, rtype)
 
@@ -150,4 +164,5 @@ def local_session(cores: int = 8, app: str = "mapforge") -> SparkSession:
 
 
 if __name__ == "__main__":
-    print(build_jar(force=True))
+    _builder = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+    print(build_jar(_builder.getOrCreate()))
