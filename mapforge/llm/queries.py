@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapforge.llm.embeddings import near_vectors
+from mapforge.llm.simhash import near_duplicates
 from mapforge.llm.substrings import cut_repeats
 
 
@@ -26,3 +28,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_repeats(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.coalesce(words, F.lit("")), 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest ``doc_id`` of its near-duplicate group."""
+    found = near_duplicates(_table(spark, data_dir, "documents"), shingle=4, distance=4)
+    mark = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", mark.alias("fingerprint"), "component_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with the same label and a cosine of 0.98 or more."""
+    return near_vectors(_table(spark, data_dir, "embeddings"), threshold=0.98)
