@@ -62,7 +62,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of an edge list ``(src, dst)`` of long ids.
 
     ``component`` is the least node id of the component. Nodes absent from the edge list are not in
@@ -71,11 +71,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = _undirected(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = e.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return e.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
