@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapforge.llm.decontamination import find_passages
 from mapforge.llm.embeddings import near_vectors
+from mapforge.llm.licenses import find_licenses
 from mapforge.llm.simhash import near_duplicates
 from mapforge.llm.substrings import cut_repeats
 
@@ -40,3 +42,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings with the same label and a cosine of 0.98 or more."""
     return near_vectors(_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the passage and its number of edits."""
+    return find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places and labels of licence phrases and notices in every document, labels joined by commas."""
+    found = find_licenses(_table(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
