@@ -6,14 +6,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapforge.llm.decontamination import find_passages
 from mapforge.llm.embeddings import near_vectors
 from mapforge.llm.licenses import find_licenses
+from mapforge.llm.quality import quality_scores
 from mapforge.llm.simhash import near_duplicates
 from mapforge.llm.substrings import cut_repeats
+from mapforge.llm.toxicity import score_texts as score_toxicity
+from mapforge.llm.toxicity import train_on_labels
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +56,28 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places and labels of licence phrases and notices in every document, labels joined by commas."""
     found = find_licenses(_table(spark, data_dir, "documents"))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """True for documents whose labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned without the labels of a third of them (``held_out``)."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _held_out(3, 1)
+    tagger = train_on_labels(docs, _table(spark, data_dir, "labels").filter(~held_out))
+    return _verdicts(score_toxicity(docs, tagger), held_out)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned without the labels of a quarter of them (``held_out``)."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _held_out(4, 2)
+    return _verdicts(quality_scores(docs, _table(spark, data_dir, "labels").filter(~held_out)), held_out)
