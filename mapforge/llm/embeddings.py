@@ -6,8 +6,8 @@ that meets in several tables counts only in the first, so link counts need no li
 buckets are compared in tiles, each pair of tiles as a group of its own, so that no task holds a whole
 bucket. Equal vectors of a label are one vector with a weight.
 
-A pair at the threshold of 0.98 agrees in one hyperplane with probability 0.936 and in all 12 of a table
-with 0.45; it is missed by all 16 tables with probability 6e-5. Closer pairs are missed less often.
+A pair at the threshold of 0.98 agrees in one hyperplane with probability 0.936 and in all 16 of a table
+with 0.35; it is missed by all 24 tables with probability 3e-5. Closer pairs are missed less often.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from mapforge.operators.components import connected_components
 from mapforge.session import checkpoint_dir
 
-TABLES = 16
-PLANES = 12
+TABLES = 24
+PLANES = 16
 #: Distinct vectors in one side of a comparison.
 TILE = 2048
 

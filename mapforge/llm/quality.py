@@ -16,10 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mapforge.llm.samples import labelled_sample
 from mapforge.llm.text import Texts, Words, annotate, byte_set, mix, slices
+from mapforge.session import checkpoint_dir
 
 SIZE = 1 << 18
 SHARDS = 4
@@ -125,7 +125,7 @@ def train(sample: DataFrame, passes: int = 3) -> np.ndarray:
                 packed = np.stack([leader.z, leader.n]).tobytes()
                 yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["state"])
 
-        shards = sample.repartition(SHARDS, F.xxhash64("text")).mapInArrow(run, "state binary").collect()
+        shards = sample.coalesce(SHARDS).mapInArrow(run, "state binary").collect()
         state = np.mean([np.frombuffer(s.state).reshape(2, -1) for s in shards], axis=0)
     return Leader(state).weights()
 
@@ -148,5 +148,6 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most_per_class: int = MOS
     ``labels`` holds ``(doc_id, quality)`` with 0 and 1; other and NULL labels teach nothing. Only the text
     enters a score.
     """
+    checkpoint_dir(docs.sparkSession)
     sample = labelled_sample(docs, labels, "quality", most_per_class).checkpoint()
     return score_texts(docs, train(sample))

@@ -11,12 +11,25 @@ from pyspark.sql import functions as F
 
 from mapforge.llm.decontamination import find_passages
 from mapforge.llm.embeddings import near_vectors
+from mapforge.llm.language_model import cross_entropy_difference
 from mapforge.llm.licenses import find_licenses
+from mapforge.llm.mixing import mixing_rates
 from mapforge.llm.quality import quality_scores
 from mapforge.llm.simhash import near_duplicates
 from mapforge.llm.substrings import cut_repeats
 from mapforge.llm.toxicity import score_texts as score_toxicity
 from mapforge.llm.toxicity import train_on_labels
+from mapforge.llm.url_filter import Rule, judge_urls
+
+#: Wanted share of tokens for each language.
+LANGUAGE_SHARES = {"de": 0.2, "en": 0.5, "es": 0.1, "fr": 0.2}
+URL_RULES = [
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +94,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _held_out(4, 2)
     return _verdicts(quality_scores(docs, _table(spark, data_dir, "labels").filter(~held_out)), held_out)
+
+
+def closeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss difference of every document between models of good and of all text; lower is closer to good."""
+    good = _table(spark, data_dir, "labels").filter("quality = 1")
+    return cross_entropy_difference(_table(spark, data_dir, "documents"), good)
+
+
+def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to draw every document so that the languages reach their shares of all tokens."""
+    return mixing_rates(_table(spark, data_dir, "documents"), LANGUAGE_SHARES, "lang")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block every page, by fixed rules and by rules mined from what those decide."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)

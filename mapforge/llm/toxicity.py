@@ -14,18 +14,23 @@ matrix; a slice is cut into stretches of equal length, whose matrices are multip
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapforge.llm.samples import labelled_sample
-from mapforge.llm.text import ALNUM, FOLD, Texts, Words, annotate, expand, mix
+from mapforge.llm.text import ALNUM, FOLD, Texts, Words, annotate, expand, mix, slices
+from mapforge.session import checkpoint_dir
 
 SIZE = 1 << 20
 PREFIXES = (None, 8, 6, 4)
 #: Labelled documents of either class that training may use.
 MOST_PER_CLASS = 4000
+#: Tasks of a training round, each of which returns one gradient.
+SHARDS = 6
 #: A feature marks toxic words if it is in this many toxic documents at least, and this many times as
 #: frequent there as in others.
 LEAST_DOCS, LEAST_RATIO = 5, 12.0
@@ -109,11 +114,15 @@ class Tagger:
 
 
 def document_features(words: Words, p: np.ndarray) -> np.ndarray:
-    """Intercept, logarithm of the expected number of toxic words, and the largest marginal."""
+    """Intercept, logarithm of the expected number of toxic words, and the largest marginal.
+
+    Words that are hardly likely to be toxic do not add up, or else long texts would seem toxic.
+    """
     n = len(words.count)
     most = np.zeros(n)
     np.maximum.at(most, words.row, p)
-    return np.stack([np.ones(n), np.log(np.bincount(words.row, p, n) + 0.05), most], axis=1)
+    expected = np.bincount(words.row, np.where(p >= SPAN / 2, p, 0), n)
+    return np.stack([np.ones(n), np.log1p(expected), most], axis=1)
 
 
 def _toxic_marks(sample: DataFrame) -> np.ndarray:
@@ -156,7 +165,7 @@ def train(sample: DataFrame, rounds: int = 12, rate: float = 0.5) -> Tagger:
     log_step = np.zeros((2, 2))
     slopes = np.full(SIZE + 5, 1e-3)
 
-    def compute(part: pa.RecordBatch) -> dict:
+    def slope_of(part: pa.RecordBatch) -> np.ndarray:
         words = Words(Texts(part.column("text"), FOLD), ALNUM)
         kinds = token_features(words)
         truth = flags[kinds].any(axis=1) & (part.column("target").to_numpy()[words.row] == 1)
@@ -164,28 +173,22 @@ def train(sample: DataFrame, rounds: int = 12, rate: float = 0.5) -> Tagger:
         strength = np.stack([np.ones(len(lean)), np.exp(np.clip(lean, -30, 30))], axis=1)
         forward, backward, p = marginals(strength, np.exp(log_step), words.first)
         gap = truth - p
-        at, inverse = np.unique(kinds.ravel(), return_inverse=True)
-        slope = np.bincount(inverse, np.repeat(gap, kinds.shape[1]), len(at))
+        slope = np.bincount(kinds.ravel(), np.repeat(gap, kinds.shape[1]), SIZE)
         inner = words.row[1:] == words.row[:-1]
         pair = forward[:-1, :, None] * np.exp(log_step) * (strength * backward)[1:, None, :]
         pair = (pair / pair.sum(axis=(1, 2), keepdims=True))[inner]
         seen = np.bincount((2 * truth[:-1] + truth[1:])[inner], minlength=4)
-        moves = seen - pair.sum(axis=0).ravel()
-        some = np.abs(slope) > 1e-4
-        return {
-            "at": np.concatenate([at[some], SIZE + np.arange(5)]),
-            "slope": np.concatenate([slope[some], [gap.sum()], moves]),
-        }
+        return np.concatenate([slope, [gap.sum()], seen - pair.sum(axis=0).ravel()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((slope_of(part) for batch in batches for part in slices(batch, "text")), np.zeros(SIZE + 5))
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["slope"])
 
     for _ in range(rounds):
-        sums = (
-            expand(sample, compute, "at bigint, slope double", ["text", "target"])
-            .groupBy("at").agg(F.sum("slope").alias("slope")).toPandas()  # at most SIZE + 5 rows
-        )
-        at, slope = sums["at"].to_numpy(), sums["slope"].to_numpy()
-        slopes[at] += slope * slope
-        change = np.zeros(SIZE + 5)
-        change[at] = rate * slope / np.sqrt(slopes[at])
+        shards = sample.coalesce(SHARDS).mapInArrow(run, "slope binary").collect()
+        slope = sum(np.frombuffer(s.slope, np.float32).astype(np.float64) for s in shards)
+        slopes += slope * slope
+        change = rate * slope / np.sqrt(slopes)
         weights, bias = 0.999 * weights + change[:SIZE], bias + change[SIZE]
         log_step = log_step + change[SIZE + 1 :].reshape(2, 2)
     tagger = Tagger(weights, bias, np.exp(log_step), np.zeros(3))
@@ -227,6 +230,7 @@ def score_texts(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, most_per_class: int = MOST_PER_CLASS) -> Tagger:
     """A tagger fitted to ``(doc_id, toxic)`` labels 0 and 1; other and NULL labels teach nothing."""
+    checkpoint_dir(docs.sparkSession)
     return train(labelled_sample(docs, labels, "toxic", most_per_class).checkpoint())
 
 
