@@ -50,14 +50,14 @@ def _anchors(words: Words, short: int, long: int) -> tuple[np.ndarray, np.ndarra
     return grams, best[starts], starts
 
 
-def _first_level(short: int, long: int):
+def _first_level(short: int, long: int, window: int):
     def compute(part: pa.RecordBatch) -> dict:
         texts = Texts(part.column("text"))
         words = Words(texts)
         doc = part.column("doc_id").to_numpy(zero_copy_only=False)
         grams, anchor, _ = _anchors(words, short, long)
         at = np.unique(anchor)
-        rows = np.flatnonzero(words.count >= long)
+        rows = np.flatnonzero(words.count >= window)
         h = words.hashes()
         whole = np.array([windows(h[words.first[r] : words.first[r + 1]], int(words.count[r]))[0] for r in rows], np.uint64)
         row = words.row[at]
@@ -124,7 +124,7 @@ def repeated_positions(docs: DataFrame, window: int = 50, short: int = 25) -> Da
         raise ValueError("window must be short doubled once or more")
     checkpoint_dir(docs.sparkSession)
     texts = docs.filter("doc_id is not null").select("doc_id", "text")
-    level = expand(texts, _first_level(short, 2 * short), "h bigint, doc_id bigint, pos int", ["doc_id", "text"])
+    level = expand(texts, _first_level(short, 2 * short, window), "h bigint, doc_id bigint, pos int", ["doc_id", "text"])
     alive = _repeated(level, earlier_only=False)
     whole = None
     for i, length in enumerate(lengths[1:]):
