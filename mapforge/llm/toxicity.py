@@ -168,8 +168,9 @@ def train(sample: DataFrame, rounds: int = 12, rate: float = 0.5) -> Tagger:
     def slope_of(part: pa.RecordBatch) -> np.ndarray:
         words = Words(Texts(part.column("text"), FOLD), ALNUM)
         kinds = token_features(words)
-        truth = flags[kinds].any(axis=1) & (part.column("target").to_numpy()[words.row] == 1)
-        lean = weights[kinds].sum(axis=1) + bias
+        marked = (packed[kinds >> 3] >> (7 - (kinds & 7)).astype(np.uint8) & 1).any(axis=1)
+        truth = marked & (part.column("target").to_numpy()[words.row] == 1)
+        lean = sent[kinds].sum(axis=1, dtype=np.float64) + bias
         strength = np.stack([np.ones(len(lean)), np.exp(np.clip(lean, -30, 30))], axis=1)
         forward, backward, p = marginals(strength, np.exp(log_step), words.first)
         gap = truth - p
@@ -184,7 +185,9 @@ def train(sample: DataFrame, rounds: int = 12, rate: float = 0.5) -> Tagger:
         total = sum((slope_of(part) for batch in batches for part in slices(batch, "text")), np.zeros(SIZE + 5))
         yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["slope"])
 
+    packed = np.packbits(flags)
     for _ in range(rounds):
+        sent = weights.astype(np.float16)  # every task gets a copy in every round
         shards = sample.coalesce(SHARDS).mapInArrow(run, "slope binary").collect()
         slope = sum(np.frombuffer(s.slope, np.float32).astype(np.float64) for s in shards)
         slopes += slope * slope
