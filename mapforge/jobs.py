@@ -326,6 +326,12 @@ def forest_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return LC.compare_variants(_forest(spark, data_dir), LC.FOREST_VARIANTS)
 
 
+def water_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The land cover variants per water feature, by area, parts and vertices."""
+    water = L.extract_layer(_assembler(spark, data_dir), L.LAYERS["water"])
+    return LC.compare_variants(water, LC.FOREST_VARIANTS)
+
+
 def building_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine mitred variants per building footprint, by area, parts and vertices."""
     return LC.compare_variants(_footprints(spark, data_dir), LC.BUILDING_VARIANTS, drop_collinear=True)

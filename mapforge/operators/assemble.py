@@ -30,7 +30,8 @@ def way_vertices(ways: DataFrame, positions: DataFrame, carry: list[str] = ()) -
     """``way_id, is_closed, pts`` and the ``carry`` columns: each way's vertices in reference order.
 
     ``pts`` is ``array<struct<pos, id, x, y>>``. References to nodes without a position are skipped
-    and a vertex at the same position as the one before is dropped.
+    and a vertex at the same position as the one before is dropped. The last vertex carries the id of
+    the way's last node even then, since ways are joined at their end nodes.
     """
     carry = list(carry)
     refs = ways.select(
@@ -59,7 +60,16 @@ def way_vertices(ways: DataFrame, positions: DataFrame, carry: list[str] = ()) -
         | (p.x != F.col("raw")[F.greatest(i - 1, F.lit(0))].x)
         | (p.y != F.col("raw")[F.greatest(i - 1, F.lit(0))].y),
     )
-    return grouped.select("way_id", "is_closed", kept.alias("pts"), *carry)
+    ends = F.transform(
+        "pts",
+        lambda p, i: F.struct(
+            p.pos.alias("pos"),
+            F.when(i == F.size("pts") - 1, F.element_at("raw", -1).id).otherwise(p.id).alias("id"),
+            p.x.alias("x"),
+            p.y.alias("y"),
+        ),
+    )
+    return grouped.withColumn("pts", kept).select("way_id", "is_closed", ends.alias("pts"), *carry)
 
 
 def _xy_only(pts):

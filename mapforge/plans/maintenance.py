@@ -26,7 +26,7 @@ from mapforge.plans import changes as CH
 from mapforge.plans import landcover as LC
 from mapforge.plans import layers as L
 from mapforge.sources import osm as O
-from mapforge.sources.layers import read_marker, write_layer, write_marker
+from mapforge.sources.layers import read_layer, read_marker, write_layer, write_marker
 
 MAP_TABLES = L.LAYER_ORDER + ["map_forest", "map_building", "map_building_simple"]
 STATE_TABLES = {"node": "_state_node", "way": "_state_way", "relation": "_state_relation"}
@@ -72,7 +72,7 @@ class MapStore:
         return n
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return read_layer(self.spark, self.path(table))
 
 
 def _derived(store: MapStore, stamp: str, counts: dict) -> None:

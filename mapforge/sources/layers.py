@@ -1,9 +1,9 @@
 """Stored layers: written whole, laid out for window reads, and checked for key violations.
 
 A layer is written with its bounding box as four plain columns and range-partitioned and sorted by
-grid cell, so Parquet row-group statistics let a window read skip most of the files. Writes go to
-a fresh folder which then replaces the old one, so a table is complete or absent, never half
-written, and a rerun replaces rather than appends.
+grid cell, so Parquet row-group statistics let a window read skip most of the files. Every write makes
+a new version in a folder of its own, and the newest finished version is the table. A process that
+stops at any moment leaves the version before it in force, and a rerun replaces rather than appends.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from mapforge.functions import geometry as G
 from mapforge.session import ensure_functions
 
+#: Versions that this process wrote and may remove once they are superseded.
+_WRITTEN: set[str] = set()
+
 BOX_COLS = ["min_x", "min_y", "max_x", "max_y"]
 
 
@@ -54,47 +57,62 @@ def write_layer(
         cx = F.floor(F.col("min_x") / cell_size)
         cy = F.floor(F.col("min_y") / cell_size)
         out = out.repartitionByRange(cy, cx).sortWithinPartitions(cy, cx)
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    out.write.mode("overwrite").parquet(staging)
     spark = df.sparkSession
+    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    out.write.parquet(staging)
     if key:
         bad = key_violations(spark.read.parquet(staging), list(key))
         if not bad.isEmpty():
             _remove(spark, staging)
             raise ValueError(f"key {list(key)} is NULL or repeated in {path}")
-    _replace(spark, staging, path)
-    return spark.read.parquet(path).count()
+    return spark.read.parquet(_publish(spark, staging, path)).count()
 
 
-def _remove(spark: SparkSession, staging: str) -> None:
-    """Deletes a staging folder this module wrote in the same call."""
-    p, fs = _fs(spark, staging)
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Deletes a folder that this process wrote."""
+    p, fs = _fs(spark, folder)
     fs.delete(p, True)
 
 
-def _replace(spark: SparkSession, staging: str, path: str) -> None:
-    """Moves a finished folder onto ``path`` through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(staging)
-    dst = jvm.org.apache.hadoop.fs.Path(path)
-    fs = src.getFileSystem(conf)
-    if fs.exists(dst):
-        old = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}")
-        fs.rename(dst, old)
-        fs.rename(src, dst)
-        fs.delete(old, True)
-    else:
-        parent = dst.getParent()
-        if parent is not None:
-            fs.mkdirs(parent)
-        fs.rename(src, dst)
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of a table's finished versions, oldest first."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return sorted(n for n in names if n.startswith("version-"))
+
+
+def _publish(spark: SparkSession, staging: str, path: str) -> str:
+    """Makes a finished folder the table's newest version, by one rename.
+
+    The version before it is removed only if this process wrote it; others are left to their owner.
+    """
+    before = _versions(spark, path)
+    number = int(before[-1].split("-")[1]) + 1 if before else 1
+    target = f"{path.rstrip('/')}/version-{number:012d}"
+    source, fs = _fs(spark, staging)
+    if not fs.rename(source, _fs(spark, target)[0]):
+        raise OSError(f"cannot move {staging} to {target}")
+    _WRITTEN.add(target)
+    for name in before:
+        old = f"{path.rstrip('/')}/{name}"
+        if old in _WRITTEN:
+            _WRITTEN.remove(old)
+            _remove(spark, old)
+    return target
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of a stored table's newest finished version; None if there is none."""
+    names = _versions(spark, path)
+    return f"{path.rstrip('/')}/{names[-1]}" if names else None
 
 
 def read_layer(spark: SparkSession, path: str, window=None) -> DataFrame:
     """Reads a stored layer; with ``window = (min_x, min_y, max_x, max_y)`` only the rows whose
     box meets it, a filter Parquet pushes down to row groups."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(current_version(spark, path) or path)
     if window is not None:
         df = df.filter(box_meets(window))
     return df

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from mapforge.plans import changes as CH
 from mapforge.plans import maintenance as M
 from mapforge.sources import osm as O
-from mapforge.sources.layers import write_layer
+from mapforge.sources.layers import current_version, write_layer
 
 LAYER_COLUMNS = ["target", "osm_type", "osm_id", "attrs", "geom"]
 
@@ -72,22 +72,15 @@ class LayerStreamSink:
     def _state(self) -> O.OsmTables:
         tables = {}
         for t, table in M.STATE_TABLES.items():
-            path = self.store.path(table)
-            if self._exists(path):
-                tables[t] = self.spark.read.parquet(path)
+            if current_version(self.spark, self.store.path(table)):
+                tables[t] = self.store.read(table)
             else:
                 tables[t] = self.spark.createDataFrame([], O.SCHEMAS[t])
         return O.OsmTables(tables["node"], tables["way"], tables["relation"])
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def layers(self) -> DataFrame:
-        path = self.store.path("layers")
-        if self._exists(path):
-            return self.spark.read.parquet(path).select(*LAYER_COLUMNS)
+        if current_version(self.spark, self.store.path("layers")):
+            return self.store.read("layers").select(*LAYER_COLUMNS)
         return None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

@@ -10,6 +10,7 @@ from mapforge import jobs
 from mapforge.plans import layers as L
 from mapforge.plans import maintenance as M
 from mapforge.sources import osm as O
+from mapforge.sources.layers import read_layer
 from mapforge.streaming.osm_stream import run_to_end
 
 
@@ -24,7 +25,7 @@ def test_build_restarts_after_a_stop(spark, sf_small, tmp_path):
     root = str(tmp_path / "map")
     first = dict(jobs.build_generalized_map(spark, sf_small, root).collect())
     assert set(first) == set(M.MAP_TABLES)
-    buildings = spark.read.parquet(f"{root}/building").count()
+    buildings = read_layer(spark, f"{root}/building").count()
     assert first["building"] == buildings
     # a stop before the last tables were finished: their markers and one table are gone
     for t in ("building", "map_building", "map_building_simple"):
@@ -32,7 +33,7 @@ def test_build_restarts_after_a_stop(spark, sf_small, tmp_path):
     shutil.rmtree(f"{root}/map_building")
     again = dict(jobs.build_generalized_map(spark, sf_small, root).collect())
     assert again == first
-    blocks = spark.read.parquet(f"{root}/map_building")
+    blocks = read_layer(spark, f"{root}/map_building")
     assert blocks.count() == first["map_building"]
     assert blocks.select("fid").distinct().count() == blocks.count()
 
@@ -44,8 +45,8 @@ def test_refresh_equals_full_build(spark, sf_small, tmp_path):
     )
     assert refreshed == full
     for t in L.LAYER_ORDER:
-        a = spark.read.parquet(str(tmp_path / "full" / t))
-        b = spark.read.parquet(str(tmp_path / "ref" / t))
+        a = read_layer(spark, str(tmp_path / "full" / t))
+        b = read_layer(spark, str(tmp_path / "ref" / t))
         assert layer_keys(a) == layer_keys(b)
 
 
