@@ -1,29 +1,36 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
 Input tables are Parquet files named after the table (``osm_node.parquet``, ``guidepost.parquet``,
-...). Every job returns a lazy DataFrame in the documented columns; nothing is collected. Jobs that
-number rows (``fid``) checkpoint the sorted rows once to fix the numbering.
+...). Every job returns a DataFrame in the documented columns; nothing is collected. Jobs that
+number rows (``fid``) checkpoint the sorted rows once to fix the numbering. Jobs that produce a map
+table also store it, replacing the one before, and return the stored rows. Stored tables lie under
+``spark.checkpoint.dir`` (see ``maintenance.default_root``).
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapforge.functions import geometry as G
-from mapforge.operators.ids import assign_ids
+from mapforge.functions import tags as TG
+from mapforge.operators.assemble import project_nodes
 from mapforge.plans import buildings as B
 from mapforge.plans import changes as CH
 from mapforge.plans import displacement as D
+from mapforge.plans import displacement_tables as DT
 from mapforge.plans import landcover as LC
 from mapforge.plans import layers as L
 from mapforge.plans import maintenance as M
 from mapforge.plans import measures as MS
+from mapforge.plans import tiles as TL
 from mapforge.session import ensure_functions
 from mapforge.sources import ewkt as EW
 from mapforge.sources import osm as O
+from mapforge.sources.layers import default_window, features_in_window
 
 DEFAULT_MOMENT = "2024-01-01 00:00:00"
 
@@ -37,6 +44,22 @@ def _assembler(spark: SparkSession, data_dir: str, narrow_positions: bool = True
     return L.Assembler(O.current_tables(osm), node_versions=narrow)
 
 
+def _stored(df: DataFrame, data_dir: str, table: str, key=("fid",), order_by=None) -> DataFrame:
+    """Replaces a stored table with ``df`` and returns its rows, read back without computing them again."""
+    spark = df.sparkSession
+    store = M.MapStore(spark, M.default_root(spark, "tables", data_dir))
+    store.write(table, df, uuid.uuid4().hex, key=key, order_by=order_by)
+    return store.read(table).select(*df.columns)
+
+
+def _areas(spark: SparkSession, data_dir: str, *targets: str) -> list[DataFrame]:
+    """Area layers that share one assembly of their ways."""
+    asm = _assembler(spark, data_dir)
+    specs = [L.LAYERS[t] for t in targets]
+    lines = L.shared_way_lines(asm, specs)
+    return [L.extract_layer(asm, spec, lines) for spec in specs]
+
+
 # ---- OSM elements ----
 
 
@@ -75,8 +98,8 @@ def assemble_multipolygons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _layer(spark, data_dir, target, columns, narrow_positions=True):
-    asm = _assembler(spark, data_dir, narrow_positions)
+def _layer(spark, data_dir, target, columns):
+    asm = _assembler(spark, data_dir)
     return L.numbered_layer(asm, target).select(*columns)
 
 
@@ -108,7 +131,7 @@ def extract_waterways(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address layer: current nodes with a house number or street."""
     cols = ["fid", "osm_id", "street", "house_number", "postcode", "city", "x", "y"]
-    return _layer(spark, data_dir, "address", cols, narrow_positions=False)
+    return _layer(spark, data_dir, "address", cols)
 
 
 def extract_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +148,42 @@ def extract_power_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_power_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power tower layer: current nodes with a power tag."""
-    return _layer(
-        spark, data_dir, "power_towers", ["fid", "osm_id", "power", "x", "y"], narrow_positions=False
-    )
+    return _layer(spark, data_dir, "power_towers", ["fid", "osm_id", "power", "x", "y"])
 
 
 def osm_import_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All eight layers in one table keyed by target, element type and id."""
-    return L.import_layers(_assembler(spark, data_dir, narrow_positions=False))
+    """All eight layers keyed by target, element type and id; also stored as one table per layer with
+    the layer's own attribute columns."""
+    return M.stored_rows(_layer_store(spark, data_dir, uuid.uuid4().hex))
+
+
+def _layer_store(spark: SparkSession, data_dir: str, stamp: str | None = None) -> M.MapStore:
+    """The stored layers of an extract, imported first if they are missing or came from other input."""
+    ensure_functions(spark)
+    stamp = stamp or M.fingerprint(spark, _osm_paths(data_dir))
+    return M.store_layers(O.read_osm(spark, data_dir), M.default_root(spark, "layers", data_dir), stamp)
+
+
+def publish_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the eight layers as tables with their own columns and reports how far each attribute
+    is filled and how many different values it has."""
+    return M.attribute_fill(_layer_store(spark, data_dir, uuid.uuid4().hex))
+
+
+def _sheet_window(store: M.MapStore, window):
+    """The given window, or 2 km from the building layer's least coordinates."""
+    return window or default_window(store.read("building"))
+
+
+def clip_map_sheet(spark: SparkSession, data_dir: str, window=None) -> DataFrame:
+    """One map sheet: the parts of all stored features inside a rectangular window."""
+    store = _layer_store(spark, data_dir)
+    window = _sheet_window(store, window) or (0.0, 0.0, 0.0, 0.0)
+    out = None
+    for target in L.LAYER_ORDER:
+        part = TL.clip_layer(store.read(target), target, window)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # ---- buildings ----
@@ -148,12 +199,50 @@ def _blocks(spark, data_dir) -> DataFrame:
 
 def merge_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks of touching building footprints, one unioned geometry each."""
-    return B.merge_buildings(_buildings(spark, data_dir))
+    return _stored(B.merge_buildings(_buildings(spark, data_dir)), data_dir, "map_building")
 
 
 def simplify_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks simplified with right-angle-keeping buffers; restored, squared or dropped when they vanish."""
-    return B.simplify_blocks(_blocks(spark, data_dir))
+    simple = B.simplify_blocks(merge_buildings(spark, data_dir), carry=["fid"])
+    return _stored(simple, data_dir, "map_building_simple").drop("fid")
+
+
+def building_block_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and house numbers of every building block, with the addresses inside it."""
+    asm = _assembler(spark, data_dir)
+    buildings = L.extract_layer(asm, L.LAYERS["building"]).checkpoint(eager=True)
+    addresses = L.extract_layer(asm, L.LAYERS["address"])
+    return B.block_labels(B.merge_blocks(buildings), buildings, addresses)
+
+
+def swallowed_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept blocks that generalized forest or water covers although they stood outside it before."""
+    buildings, forest, water = _areas(spark, data_dir, "building", "forest", "water")
+    blocks = B.merge_blocks(buildings).checkpoint(eager=True)
+    kept = blocks.join(B.simplify_blocks(blocks).select("lead"), "lead", "left_semi")
+    covers = {"forest": (forest, LC.generalize(forest)), "water": (water, LC.generalize(water))}
+    return B.swallowed(kept, covers)
+
+
+def generalized_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The generalized tables cut into tiles with a halo, stored sorted by tile; totals per tile."""
+    buildings, forest, water = _areas(spark, data_dir, "building", "forest", "water")
+    blocks = B.merge_blocks(buildings).checkpoint(eager=True)
+    tables = {
+        "map_forest": LC.generalize(forest),
+        "map_water": LC.generalize(water),
+        "map_building": blocks,
+        "map_building_simple": B.simplify_blocks(blocks),
+    }
+    order = ["table_name", "cell_x", "cell_y"]
+    return TL.tile_totals(_stored(TL.tile_features(tables), data_dir, "map_tiles", key=None, order_by=order))
+
+
+def expired_map_tiles(spark: SparkSession, data_dir: str, moment: str = DEFAULT_MOMENT) -> DataFrame:
+    """Tiles to render again: those that features changed after ``moment`` meet now or met before."""
+    ensure_functions(spark)
+    return TL.expired_tiles(TL.changed_features(O.read_osm(spark, data_dir), moment))
 
 
 def building_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,19 +347,11 @@ def rotate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_window(spark: SparkSession, data_dir: str, window=None) -> DataFrame:
     """Building features meeting a rectangular window (closed), by default 2 km from the layer's
-    least vertex coordinates rounded down to a kilometre."""
-    from mapforge.sources.layers import features_in_window
-
-    feats = _footprints(spark, data_dir).withColumn("box", G.bbox(F.col("geom")))
-    return features_in_window(feats, window).select(
-        "osm_type",
-        "osm_id",
-        F.col("box.min_x").alias("min_x"),
-        F.col("box.min_y").alias("min_y"),
-        F.col("box.max_x").alias("max_x"),
-        F.col("box.max_y").alias("max_y"),
-    )
-
+    least vertex coordinates rounded down to a kilometre. Read from the stored layer, whose sorted
+    box columns let the scan skip everything far from the window."""
+    store = _layer_store(spark, data_dir)
+    feats = features_in_window(store.read("building"), _sheet_window(store, window))
+    return feats.select("osm_type", "osm_id", "min_x", "min_y", "max_x", "max_y")
 
 
 # ---- land cover ----
@@ -282,13 +363,13 @@ def _forest(spark, data_dir) -> DataFrame:
 
 def generalize_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest generalized for a smaller scale: one row per surviving polygon."""
-    return LC.generalize_numbered(_forest(spark, data_dir))
+    return _stored(LC.generalize_numbered(_forest(spark, data_dir)), data_dir, "map_forest")
 
 
 def generalize_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """Water generalized with the land cover recipe."""
     water = L.extract_layer(_assembler(spark, data_dir), L.LAYERS["water"])
-    return LC.generalize_numbered(water)
+    return _stored(LC.generalize_numbered(water), data_dir, "map_water")
 
 
 def landcover_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,10 +420,10 @@ def building_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 def explode_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area feature split into its single polygons."""
-    asm = _assembler(spark, data_dir)
+    targets = ("forest", "water", "building")
     out = None
-    for target in ("forest", "water", "building"):
-        rows = L.extract_layer(asm, L.LAYERS[target]).select(
+    for target, layer in zip(targets, _areas(spark, data_dir, *targets)):
+        rows = layer.select(
             F.lit(target).alias("target"),
             "osm_type",
             "osm_id",
@@ -377,13 +458,13 @@ def explode_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area, length, perimeter, centroid, box and vertex count of every imported feature."""
-    layers = L.import_layers(_assembler(spark, data_dir, narrow_positions=False))
+    layers = L.layer_rows(_assembler(spark, data_dir, narrow_positions=False))
     return MS.measure(layers)
 
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-layer monitoring figures: counts, vertices, totals and unnamed features."""
-    layers = L.import_layers(_assembler(spark, data_dir, narrow_positions=False))
+    layers = L.layer_rows(_assembler(spark, data_dir, narrow_positions=False))
     return MS.summarize_layers(layers)
 
 
@@ -397,9 +478,73 @@ def parse_ewkt_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every displacement input row kept or quarantined with the first reason that applies."""
+    for name in EW.EXPECTED_KIND:
+        _stored(EW.kept(spark, data_dir, name), data_dir, f"{name}_kept")
+    _displacement(spark, data_dir).table("quarantine")
     return EW.conform_report(spark, data_dir)
 
 
+def _displacement(spark: SparkSession, data_dir: str) -> DT.DisplacementRun:
+    """A run that replaces the displacement tables it is asked for."""
+    ensure_functions(spark)
+    root = M.default_root(spark, "displacement", data_dir)
+    return DT.DisplacementRun(spark, data_dir, root, uuid.uuid4().hex)
+
+
+def build_displacement_map(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Validates the displacement inputs and stores every table from symbols to displaced features;
+    ``table_name, n_rows``. Restartable."""
+    ensure_functions(spark)
+    root = root or M.default_root(spark, "displacement-map", data_dir)
+    stamp = M.fingerprint(spark, [os.path.join(data_dir, f"{t}.parquet") for t in EW.EXPECTED_KIND])
+    run = DT.DisplacementRun(spark, data_dir, root, stamp)
+    counts = [(t, run.count(t)) for t in DT.DISPLACEMENT_TABLES]
+    return spark.createDataFrame(counts, "table_name string, n_rows bigint")
+
+
+def osm_displaced_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guideposts and power lines of an extract, moved away from the extract's own roads."""
+    asm = _assembler(spark, data_dir, narrow_positions=False)
+    specs = [L.LAYERS["traffic"], L.LAYERS["power_lines"]]
+    lines = L.shared_way_lines(asm, specs)
+    traffic, power = (L.extract_layer(asm, s, lines).withColumnRenamed("osm_id", "fid") for s in specs)
+    roads = traffic.filter(F.col("highway").isNotNull()).select("fid", "highway", "geom").checkpoint(eager=True)
+    signs = project_nodes(asm.current.nodes.filter(TG.equals("tags", "information", "guidepost"))).select(
+        F.col("node_id").alias("fid"), G.point("x", "y", asm.srid).alias("geom")
+    ).checkpoint(eager=True)
+    posts = D.GuidepostJob(signs, roads).displaced().select(
+        F.lit("guidepost").alias("target"),
+        F.col("fid").alias("osm_id"),
+        F.lit(1).alias("n_vertices"),
+        F.col("moved").cast("int").alias("n_moved"),
+        F.hypot("dx", "dy").alias("max_shift"),
+        G.point("x", "y", asm.srid).alias("geom"),
+    )
+    shifts = F.transform("moves", lambda m: F.hypot(m.dx, m.dy))
+    moved = D.PowerLineJob(power, roads, srid=asm.srid).displaced().select(
+        F.lit("power_line").alias("target"),
+        F.col("fid").alias("osm_id"),
+        "n_vertices",
+        F.size("moves").alias("n_moved"),
+        F.coalesce(F.array_max(shifts), F.lit(0.0)).alias("max_shift"),
+        "geom",
+    )
+    key = ("osm_id",)
+    return _stored(posts, data_dir, "osm_guidepost_displaced", key).unionByName(
+        _stored(moved, data_dir, "osm_power_line_displaced", key)
+    )
+
+
+def clear_guidepost_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every guidepost at the nearest position where its symbol is free of all roads."""
+    return _stored(_guideposts(spark, data_dir).clear_positions(), data_dir, "guidepost_clear", order_by=["fid"])
+
+
+def crossing_power_line_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power-line segments that cross a main road although both their ends are clear of it."""
+    return _power(spark, data_dir).crossings()
+
+
 def _guideposts(spark, data_dir) -> D.GuidepostJob:
     return D.GuidepostJob(EW.kept(spark, data_dir, "guidepost"), EW.kept(spark, data_dir, "highway"))
 
@@ -463,22 +608,22 @@ def spatial_intersects_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guidepost_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per guidepost, the nearby road area it must leave, as connected polygons."""
-    conflicts = _guideposts(spark, data_dir).conflicts()
-    box = G.bbox(F.col("geom"))
-    keyed = conflicts.select("*", box.min_x.alias("_x"), box.min_y.alias("_y"))
-    return assign_ids(keyed, ["g_fid", "_x", "_y", "area"]).select(
-        "fid", "g_fid", "n_roads", "area", "geom"
-    )
+    run = _displacement(spark, data_dir)
+    run.table("guidepost_signature")
+    run.table("highway_signature")
+    return run.table("highway_guidepost_conflict")
 
 
 def guidepost_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per conflict polygon, the move that puts the guidepost 30 m beyond it."""
-    return _guideposts(spark, data_dir).directions().select("g_fid", "dist", "shift", "dx", "dy")
+    run = _displacement(spark, data_dir)
+    run.table("highway_guidepost_direction")
+    return run.table("highway_guidepost_direction_new").select("g_fid", "dist", "shift", "dx", "dy")
 
 
 def displace_guideposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept guidepost, moved out of road symbols or left in place."""
-    return _guideposts(spark, data_dir).displaced()
+    return _displacement(spark, data_dir).table("guidepost_displaced").drop("geom")
 
 
 def guidepost_displacement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,7 +643,7 @@ def power_line_vertex_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def displace_power_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power lines rebuilt with the vertices near main roads moved away."""
-    return _power(spark, data_dir).displaced()
+    return _displacement(spark, data_dir).table("power_line_displaced")
 
 
 # ---- checks and history ----
@@ -511,7 +656,8 @@ def layer_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def osm_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """References from current ways and relations to elements that are not current."""
-    return O.broken_references(O.current_tables(O.read_osm(spark, data_dir)))
+    broken = O.broken_references(O.current_tables(O.reference_columns(O.read_osm(spark, data_dir))))
+    return _stored(broken, data_dir, "broken_references", key=None)
 
 
 def osm_snapshot_at(spark: SparkSession, data_dir: str, moment: str = DEFAULT_MOMENT) -> DataFrame:

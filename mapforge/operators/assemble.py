@@ -7,6 +7,8 @@ order). Relations are stitched from their member ways in one group per relation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,12 @@ DEFAULT_SRID = 32633
 DEFAULT_ZONE = 33
 
 
-def project_nodes(nodes: DataFrame, zone: int = DEFAULT_ZONE) -> DataFrame:
-    """``node_id, x, y`` of current nodes in UTM metres; nodes without coordinates are skipped."""
+def project_nodes(nodes: DataFrame, zone: int = DEFAULT_ZONE, carry: Sequence = ()) -> DataFrame:
+    """``node_id, x, y`` (and the ``carry`` columns) of current nodes in UTM metres; nodes without
+    coordinates are skipped."""
     x, y = utm_xy(F.col("lon"), F.col("lat"), zone=zone)
     return nodes.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
-        "node_id", x.alias("x"), y.alias("y")
+        "node_id", x.alias("x"), y.alias("y"), *carry
     )
 
 
@@ -32,16 +35,18 @@ def way_vertices(ways: DataFrame, positions: DataFrame, carry: list[str] = ()) -
     ``pts`` is ``array<struct<pos, id, x, y>>``. References to nodes without a position are skipped
     and a vertex at the same position as the one before is dropped. The last vertex carries the id of
     the way's last node even then, since ways are joined at their end nodes.
+
+    The ``carry`` columns do not travel with the vertices: they are joined back once per way.
     """
     carry = list(carry)
     refs = ways.select(
         "way_id",
-        *carry,
         (F.try_element_at("node_refs", F.lit(1)) == F.try_element_at("node_refs", F.lit(-1))).alias("is_closed"),
         F.posexplode("node_refs").alias("pos", "node_id"),
     )
     joined = refs.join(positions, "node_id", "inner")
-    grouped = joined.groupBy("way_id", "is_closed").agg(
+    grouped = joined.groupBy("way_id").agg(
+        F.any_value("is_closed").alias("is_closed"),
         F.array_sort(
             F.collect_list(
                 F.struct(
@@ -52,8 +57,9 @@ def way_vertices(ways: DataFrame, positions: DataFrame, carry: list[str] = ()) -
                 )
             )
         ).alias("raw"),
-        *[F.any_value(c).alias(c) for c in carry],
     )
+    if carry:
+        grouped = grouped.join(ways.select("way_id", *carry), "way_id")
     kept = F.filter(
         "raw",
         lambda p, i: (i == 0)

@@ -31,6 +31,8 @@ def assign_ids(
     keys = group_by + list(order_by)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(spark)
+    # range partitioning samples its input first, which would compute the rows twice
+    df = df.checkpoint(eager=True)
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()

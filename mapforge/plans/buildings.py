@@ -21,6 +21,7 @@ from mapforge.operators.dissolve import dissolve
 from mapforge.operators.ids import assign_ids
 from mapforge.operators.partitioning import spread
 from mapforge.operators.spatial import box_pairs
+from mapforge.operators.tiling import points_in_areas
 from mapforge.session import ensure_functions
 
 MITRE = dict(quad_segs=8, cap="flat", join="mitre", mitre_limit=5.0)
@@ -191,14 +192,16 @@ def simplify_blocks(
     keep_area: float = 100.0,
     symbol_area: float = 50.0,
     half_side: float = 4.0,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """``lead, outcome, area, geom``: one of 'simplified', 'restored' or 'square' per kept block.
+    """``*carry, lead, outcome, area, geom``: one of 'simplified', 'restored' or 'square' per kept block.
 
     Needs ``lead, geom`` and the block's own ``area``. Blocks of area at most ``symbol_area`` that
     vanish under the buffer chain give no row.
     """
     ensure_functions(blocks.sparkSession)
     chained = spread(blocks, "lead").select(
+        *carry,
         "lead",
         "area",
         "geom",
@@ -223,8 +226,8 @@ def simplify_blocks(
         .when(F.col("outcome") == "restored", G.set_kind(restored, "MultiPolygon"))
         .otherwise(square)
     )
-    return staged.select("lead", "outcome", out_geom.alias("geom")).select(
-        "lead", "outcome", G.area(F.col("geom")).alias("area"), "geom"
+    return staged.select(*carry, "lead", "outcome", out_geom.alias("geom")).select(
+        *carry, "lead", "outcome", G.area(F.col("geom")).alias("area"), "geom"
     )
 
 
@@ -276,6 +279,60 @@ def dropped_blocks(blocks: DataFrame, simplified: DataFrame) -> DataFrame:
     return missing_features(blocks, simplified, ["lead"]).select("lead", "area", "n_members")
 
 
+def block_labels(blocks: DataFrame, buildings: DataFrame, addresses: DataFrame) -> DataFrame:
+    """``lead, names, house_numbers, n_addresses`` per block: what its footprints and the addresses
+    inside them are called.
+
+    ``blocks`` has ``lead, members``; ``buildings`` has ``osm_type, osm_id, name, house_number, geom``;
+    ``addresses`` has ``osm_id, house_number, x, y``. An address on an edge is inside; one in a
+    courtyard is not. Both lists hold each value once, sorted by code point, and are empty, not NULL,
+    without values.
+    """
+    member = blocks.select("lead", F.explode("members").alias("label"))
+    prints = buildings.select(
+        feature_label(F.col("osm_type"), F.col("osm_id")).alias("label"), "name", "house_number", "geom"
+    )
+    placed = member.join(prints, "label")
+    shapes = placed.select("lead", F.col("geom").alias("shape"), G.bbox(F.col("geom")).alias("l_box"))
+    points = addresses.select(
+        F.col("osm_id").alias("address"),
+        F.col("house_number").alias("number"),
+        G.point("x", "y", 32633).alias("spot"),
+    ).withColumn("r_box", G.bbox(F.col("spot")))
+    inside = (
+        box_pairs(shapes, points, 200.0)
+        .filter(F.call_function("mf_intersects", F.col("shape"), F.col("spot")))
+        .select("lead", "address", "number")
+        .distinct()
+    )
+    text = F.lit(None).cast("string")
+    facts = placed.select("lead", "name", "house_number", F.lit(0).alias("address")).unionByName(
+        inside.select("lead", text.alias("name"), F.col("number").alias("house_number"), F.lit(1).alias("address"))
+    )
+    return facts.groupBy("lead").agg(
+        F.array_sort(F.collect_set("name")).alias("names"),
+        F.array_sort(F.collect_set("house_number")).alias("house_numbers"),
+        F.sum("address").alias("n_addresses"),
+    )
+
+
+def swallowed(blocks: DataFrame, covers: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """``lead, layer, area``: blocks that a generalized layer covers although its source did not.
+
+    ``covers`` maps a layer's name to its source features and its generalized polygons. A block is
+    where its centroid is; ``blocks`` has ``lead, area, geom``.
+    """
+    c = G.centroid(F.col("geom"))
+    spots = blocks.select("lead", "area", c.x.alias("x"), c.y.alias("y")).checkpoint(eager=True)
+    out = None
+    for layer, (source, generalized) in covers.items():
+        now = points_in_areas(spots, generalized.select("geom")).select("lead", "area").distinct()
+        before = points_in_areas(spots.select("lead", "x", "y"), source.select("geom")).select("lead")
+        rows = now.join(before, "lead", "left_anti").select("lead", F.lit(layer).alias("layer"), "area")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def rotate_about_centroid(df: DataFrame, degrees: float = 30.0) -> DataFrame:
     """Turns every ``geom`` counter-clockwise about its own area-weighted centroid."""
     c = G.centroid(F.col("geom"))

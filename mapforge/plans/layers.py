@@ -179,10 +179,8 @@ def extract_layer(
     names = _attr_names(spec)
     cur = asm.current
     if spec.kind == "point":
-        nodes = _only(cur.nodes, "node_id", only, "node").filter(spec.predicate(F.col("tags"))).select(
-            "node_id", *_attr_cols(spec)
-        )
-        pts = nodes.join(asm.positions, "node_id", "inner")
+        nodes = _only(cur.nodes, "node_id", only, "node").filter(spec.predicate(F.col("tags")))
+        pts = project_nodes(nodes, carry=_attr_cols(spec))
         return pts.select(
             F.lit("node").alias("osm_type"),
             F.col("node_id").alias("osm_id"),
@@ -240,6 +238,24 @@ def import_layers(asm: Assembler, targets: list[str] | None = None) -> DataFrame
     return numbered.select("target", "osm_type", "osm_id", "fid", "attrs", "geom")
 
 
+def typed_columns(rows: DataFrame, target: str) -> DataFrame:
+    """``fid, osm_type, osm_id``, the layer's own attribute columns and ``geom`` from imported rows."""
+    attrs = [F.try_element_at("attrs", F.lit(n)).alias(n) for n in _attr_names(LAYERS[target])]
+    return rows.select("fid", "osm_type", "osm_id", *attrs, "geom")
+
+
+def attribute_map(*columns: str) -> Column:
+    """A map from column name to value that leaves out NULL values."""
+    pairs = F.map_from_arrays(F.array(*[F.lit(c) for c in columns]), F.array(*[F.col(c) for c in columns]))
+    return F.map_filter(pairs, lambda k, v: v.isNotNull())
+
+
+def imported_rows(table: DataFrame, target: str) -> DataFrame:
+    """The reverse of :func:`typed_columns`: ``target, osm_type, osm_id, fid, attrs, geom``."""
+    attrs = attribute_map(*_attr_names(LAYERS[target]))
+    return table.select(F.lit(target).alias("target"), "osm_type", "osm_id", "fid", attrs.alias("attrs"), "geom")
+
+
 def shared_way_lines(asm: Assembler, specs: list[LayerSpec], only: dict | None = None) -> DataFrame:
     """Lines (carrying ``tags``) of every way the given layers need: ways matching a layer's tag
     rule and member ways of matching area relations, assembled with one node join and written once
@@ -274,16 +290,12 @@ def layer_rows(asm: Assembler, targets: list[str] | None = None, only: dict | No
     for target in targets:
         spec = LAYERS[target]
         rows = extract_layer(asm, spec, shared if spec.kind != "point" else None, only)
-        attrs = F.map_from_arrays(
-            F.array(*[F.lit(n) for n in _attr_names(spec)]),
-            F.array(*[F.col(n) for n in _attr_names(spec)]),
-        )
         parts.append(
             rows.select(
                 F.lit(target).alias("target"),
                 "osm_type",
                 "osm_id",
-                F.map_filter(attrs, lambda k, v: v.isNotNull()).alias("attrs"),
+                attribute_map(*_attr_names(spec)).alias("attrs"),
                 "geom",
             )
         )

@@ -25,6 +25,7 @@ from mapforge.plans import buildings as B
 from mapforge.plans import changes as CH
 from mapforge.plans import landcover as LC
 from mapforge.plans import layers as L
+from mapforge.session import checkpoint_dir
 from mapforge.sources import osm as O
 from mapforge.sources.layers import read_layer, read_marker, write_layer, write_marker
 
@@ -32,11 +33,15 @@ MAP_TABLES = L.LAYER_ORDER + ["map_forest", "map_building", "map_building_simple
 STATE_TABLES = {"node": "_state_node", "way": "_state_way", "relation": "_state_relation"}
 
 
+# part of every fingerprint: raise it when the rows or columns of a stored table change
+STORED_FORMAT = 2
+
+
 def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
     """A digest of the input files' names, sizes and modification times."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha256(extra.encode())
+    h = hashlib.sha256(f"{STORED_FORMAT} {extra}".encode())
     for p in paths:
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)
@@ -66,8 +71,8 @@ class MapStore:
         got, _, n = text.partition(" ")
         return int(n) if got == stamp else None
 
-    def write(self, table: str, df: DataFrame, stamp: str, key=("fid",)) -> int:
-        n = write_layer(df, self.path(table), key=list(key) if key else None)
+    def write(self, table: str, df: DataFrame, stamp: str, key=("fid",), order_by=None) -> int:
+        n = write_layer(df, self.path(table), key=list(key) if key else None, order_by=order_by)
         write_marker(self.spark, self.marker(table), f"{stamp} {n}")
         return n
 
@@ -95,29 +100,75 @@ def _derived(store: MapStore, stamp: str, counts: dict) -> None:
 
 def _simple(store: MapStore) -> DataFrame:
     blocks = store.read("map_building").select("fid", "lead", "area", "geom")
-    simple = B.simplify_blocks(blocks)
-    return simple.join(blocks.select("fid", "lead"), "lead", "inner").select(
-        "fid", "lead", "outcome", "area", "geom"
+    return B.simplify_blocks(blocks, carry=["fid"])
+
+
+def _write_layers(store: MapStore, rows, stamp: str) -> dict[str, int]:
+    """Writes the eight layer tables, each with its own attribute columns, and returns their row counts.
+
+    ``rows()`` gives the imported rows of all layers. They are written once, sorted by layer, so each
+    table's own write reads only its part.
+    """
+    pending = [t for t in L.LAYER_ORDER if store.done(t, stamp) is None]
+    if pending and store.done("_import", stamp) is None:
+        order = ["target", "osm_type", "osm_id"]
+        store.write("_import", rows(), stamp, key=order, order_by=order)
+    for t in pending:
+        staged = store.read("_import").filter(F.col("target") == t)
+        store.write(t, L.typed_columns(staged, t), stamp)
+    return {t: store.done(t, stamp) for t in L.LAYER_ORDER}
+
+
+def store_layers(osm: O.OsmTables, root: str, stamp: str) -> MapStore:
+    """The store holding the eight layer tables, imported first unless finished under ``stamp``."""
+    store = MapStore(osm.nodes.sparkSession, root)
+    _write_layers(store, lambda: L.import_layers(L.Assembler(O.current_tables(osm))), stamp)
+    return store
+
+
+def stored_rows(store: MapStore) -> DataFrame:
+    """All stored layers as ``target, osm_type, osm_id, fid, attrs, geom``."""
+    out = None
+    for t in L.LAYER_ORDER:
+        rows = L.imported_rows(store.read(t), t)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def attribute_fill(store: MapStore) -> DataFrame:
+    """``table_name, column_name, n_rows, n_filled, n_distinct`` for every attribute of the stored layers.
+
+    Values are counted per distinct value first, so a value that most rows share is combined before
+    the shuffle.
+    """
+    names, values = [], None
+    for t in L.LAYER_ORDER:
+        columns = [c for c, _ in L.LAYERS[t].attrs]
+        names += [(t, c) for c in columns]
+        cell = F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+        )
+        rows = store.read(t).select(F.lit(t).alias("table_name"), cell.alias("v")).select("table_name", "v.*")
+        values = rows if values is None else values.unionByName(rows)
+    key = ["table_name", "column_name"]
+    counts = values.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("n"))
+    figures = counts.groupBy(*key).agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n_filled"),
+        F.count("value").alias("n_distinct"),
+    )
+    every = store.spark.createDataFrame(names, "table_name string, column_name string")
+    return every.join(figures, key, "left").select(
+        *key, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_filled", "n_distinct")]
     )
 
 
 def build_map(osm: O.OsmTables, root: str, stamp: str) -> DataFrame:
     """Imports the elements and writes the eleven map tables; ``table_name, n_rows``."""
-    spark = osm.nodes.sparkSession
-    store = MapStore(spark, root)
-    counts: dict[str, int] = {}
-    pending = [t for t in L.LAYER_ORDER if store.done(t, stamp) is None]
-    if pending:
-        if store.done("_import", stamp) is None:
-            layers = L.import_layers(L.Assembler(O.current_tables(osm)))
-            store.write("_import", layers, stamp, key=("target", "osm_type", "osm_id"))
-        staged = store.read("_import")
-        for t in pending:
-            store.write(t, staged.filter(F.col("target") == t).drop("min_x", "min_y", "max_x", "max_y"), stamp)
-    for t in L.LAYER_ORDER:
-        counts[t] = store.done(t, stamp)
+    store = store_layers(osm, root, stamp)
+    counts = {t: store.done(t, stamp) for t in L.LAYER_ORDER}
     _derived(store, stamp, counts)
-    return _counts(spark, counts)
+    return _counts(store.spark, counts)
 
 
 def _counts(spark: SparkSession, counts: dict) -> DataFrame:
@@ -190,19 +241,9 @@ def refresh_map(osm: O.OsmTables, root: str, moment, stamp: str) -> DataFrame:
     done_layers = all(store.done(t, stamp) is not None for t in L.LAYER_ORDER)
     if not done_layers:
         only = affected_elements(latest, after)
-        old = None
-        for t in L.LAYER_ORDER:
-            df = store.read(t).select("target", "osm_type", "osm_id", "attrs", "geom")
-            old = df if old is None else old.unionByName(df)
-        patched = patch_layers(old, latest, only)
-        numbered = assign_ids(patched, ["osm_type", "osm_id"], group_by=["target"]).select(
-            "target", "osm_type", "osm_id", "fid", "attrs", "geom"
-        )
-        store.write("_import", numbered, stamp, key=("target", "osm_type", "osm_id"))
-        staged = store.read("_import").drop("min_x", "min_y", "max_x", "max_y")
-        for t in L.LAYER_ORDER:
-            if store.done(t, stamp) is None:
-                store.write(t, staged.filter(F.col("target") == t), stamp)
+        patched = patch_layers(stored_rows(store), latest, only)
+        numbered = assign_ids(patched, ["osm_type", "osm_id"], group_by=["target"])
+        _write_layers(store, lambda: numbered.select("target", "osm_type", "osm_id", "fid", "attrs", "geom"), stamp)
     for t, table in STATE_TABLES.items():
         if store.done(table, stamp) is None:
             store.write(table, latest.of(t), stamp, key=None)
@@ -212,7 +253,8 @@ def refresh_map(osm: O.OsmTables, root: str, moment, stamp: str) -> DataFrame:
 
 
 def default_root(spark: SparkSession, name: str, data_dir: str) -> str:
-    from mapforge.session import checkpoint_dir
-
+    """A folder for stored tables under ``spark.checkpoint.dir``, the same in every session that names
+    one; a local session without it uses its own temporary checkpoint folder."""
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_dir(spark)
     digest = hashlib.sha256(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{digest}"
+    return f"{base.rstrip('/')}/{name}-{digest}"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapforge.functions import geometry as G
+from mapforge.operators.tiling import rectangle
 from mapforge.session import ensure_functions
 
 #: Versions that this process wrote and may remove once they are superseded.
@@ -45,15 +46,23 @@ def with_box(df: DataFrame, geom: str = "geom") -> DataFrame:
 
 
 def write_layer(
-    df: DataFrame, path: str, key: list[str] | None = ("fid",), cell_size: float = 1000.0
+    df: DataFrame,
+    path: str,
+    key: list[str] | None = ("fid",),
+    cell_size: float = 1000.0,
+    order_by: list[str] | None = None,
 ) -> int:
     """Writes ``df`` to ``path`` whole, with box columns, sorted by grid cell; returns the row count.
 
+    With ``order_by``, rows are sorted by those columns instead, for reads that filter on them.
+
     Refuses to write when ``key`` is NULL or repeated in some row: the key is checked on the staged
     files, so the input is computed once, and a refused table never replaces the old one.
     """
     out = df if "geom" not in df.columns or "min_x" in df.columns else with_box(df)
-    if "min_x" in out.columns:
+    if order_by:
+        out = out.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    elif "min_x" in out.columns:
         cx = F.floor(F.col("min_x") / cell_size)
         cy = F.floor(F.col("min_y") / cell_size)
         out = out.repartitionByRange(cy, cx).sortWithinPartitions(cy, cx)
@@ -86,7 +95,8 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
 def _publish(spark: SparkSession, staging: str, path: str) -> str:
     """Makes a finished folder the table's newest version, by one rename.
 
-    The version before it is removed only if this process wrote it; others are left to their owner.
+    The version just before it stays, since readers may still hold it. Older ones are removed if this
+    process wrote them; others are left to their owner.
     """
     before = _versions(spark, path)
     number = int(before[-1].split("-")[1]) + 1 if before else 1
@@ -95,7 +105,7 @@ def _publish(spark: SparkSession, staging: str, path: str) -> str:
     if not fs.rename(source, _fs(spark, target)[0]):
         raise OSError(f"cannot move {staging} to {target}")
     _WRITTEN.add(target)
-    for name in before:
+    for name in before[:-1]:
         old = f"{path.rstrip('/')}/{name}"
         if old in _WRITTEN:
             _WRITTEN.remove(old)
@@ -129,8 +139,9 @@ def box_meets(window) -> F.Column:
 
 
 def default_window(df: DataFrame, side: float = 2000.0, unit: float = 1000.0):
-    """A square of ``side`` whose lower-left corner is the least x and y, rounded down to ``unit``."""
-    row = df.agg(F.min("box.min_x").alias("x"), F.min("box.min_y").alias("y")).first()
+    """A square of ``side`` whose lower-left corner is the least x and y, rounded down to ``unit``;
+    None for a layer without shapes."""
+    row = df.agg(F.min("min_x").alias("x"), F.min("min_y").alias("y")).first()
     if row is None or row["x"] is None:
         return None
     x0 = unit * (row["x"] // unit)
@@ -138,28 +149,14 @@ def default_window(df: DataFrame, side: float = 2000.0, unit: float = 1000.0):
     return (x0, y0, x0 + side, y0 + side)
 
 
-def features_in_window(df: DataFrame, window=None) -> DataFrame:
-    """Rows (with ``box`` and ``geom``) whose shape meets the closed window, edge included."""
+def features_in_window(df: DataFrame, window) -> DataFrame:
+    """Rows of a stored layer whose shape meets the closed window, edge included; none without one."""
     ensure_functions(df.sparkSession)
-    window = window or default_window(df)
     if window is None:
         return df.limit(0)
-    x0, y0, x1, y1 = (float(v) for v in window)
-    ring = F.array(
-        G.xy(F.lit(x0), F.lit(y0)),
-        G.xy(F.lit(x1), F.lit(y0)),
-        G.xy(F.lit(x1), F.lit(y1)),
-        G.xy(F.lit(x0), F.lit(y1)),
-        G.xy(F.lit(x0), F.lit(y0)),
-    )
-    rect = G.geometry("Polygon", F.col("geom.srid"), F.array(F.array(ring)))
-    near = df.filter(
-        (F.col("box.min_x") <= x1)
-        & (F.col("box.max_x") >= x0)
-        & (F.col("box.min_y") <= y1)
-        & (F.col("box.max_y") >= y0)
-    )
-    return near.filter(F.call_function("mf_intersects", F.col("geom"), rect))
+    corners = [F.lit(float(v)) for v in window]
+    meets = F.call_function("mf_intersects", F.col("geom"), rectangle(*corners, F.col("geom.srid")))
+    return df.filter(box_meets(window)).filter(meets)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -127,6 +127,12 @@ def as_of(osm: OsmTables, moment) -> OsmTables:
     return osm.map(lambda df, _: df.filter(F.col("ts") <= t))
 
 
+def reference_columns(osm: OsmTables) -> OsmTables:
+    """The version rows with only what a reference check reads: no tags, no positions."""
+    lists = {"node": [], "way": ["node_refs"], "relation": ["members"]}
+    return osm.map(lambda df, t: df.select(ID_COLUMN[t], "version", "visible", *lists[t]))
+
+
 def element_summary(osm_current: OsmTables) -> DataFrame:
     """``osm_type, osm_id, version, changeset, ts, n_tags, n_refs, lon, lat`` of current elements."""
 
@@ -171,8 +177,14 @@ def element_summary(osm_current: OsmTables) -> DataFrame:
 
 def snapshot_at(osm: OsmTables, moment) -> DataFrame:
     """``osm_type, osm_id, version, changeset, ts`` of every element visible as of ``moment``."""
-    summary = element_summary(current_tables(as_of(osm, moment)))
-    return summary.select("osm_type", "osm_id", "version", "changeset", "ts")
+    out = None
+    for osm_type, id_col in ID_COLUMN.items():
+        rows = as_of(osm, moment).of(osm_type).select(id_col, "version", "changeset", "ts", "visible")
+        found = current(rows, osm_type).select(
+            F.lit(osm_type).alias("osm_type"), F.col(id_col).alias("osm_id"), "version", "changeset", "ts"
+        )
+        out = found if out is None else out.unionByName(found)
+    return out
 
 
 def broken_references(osm_current: OsmTables) -> DataFrame:

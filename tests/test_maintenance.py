@@ -47,7 +47,8 @@ def test_refresh_equals_full_build(spark, sf_small, tmp_path):
     for t in L.LAYER_ORDER:
         a = read_layer(spark, str(tmp_path / "full" / t))
         b = read_layer(spark, str(tmp_path / "ref" / t))
-        assert layer_keys(a) == layer_keys(b)
+        assert layer_keys(L.imported_rows(a, t)) == layer_keys(L.imported_rows(b, t))
+        assert [c for c, _ in L.LAYERS[t].attrs] == [c for c in a.columns if c in dict(L.LAYERS[t].attrs)]
 
 
 def test_stream_in_batches_equals_import(spark, sf_small, tmp_path):
