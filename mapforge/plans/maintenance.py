@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,8 @@ class MapStore:
         return int(n) if got == stamp else None
 
     def write(self, table: str, df: DataFrame, stamp: str, key=("fid",), order_by=None) -> int:
-        n = write_layer(df, self.path(table), key=list(key) if key else None, order_by=order_by)
+        # a DataFrame read from the table before may not have run yet: its version stays
+        n = write_layer(df, self.path(table), list(key) if key else None, order_by=order_by, keep=1)
         write_marker(self.spark, self.marker(table), f"{stamp} {n}")
         return n
 
@@ -107,15 +109,20 @@ def _write_layers(store: MapStore, rows, stamp: str) -> dict[str, int]:
     """Writes the eight layer tables, each with its own attribute columns, and returns their row counts.
 
     ``rows()`` gives the imported rows of all layers. They are written once, sorted by layer, so each
-    table's own write reads only its part.
+    table's own write reads only its part. The eight writes are small next to the import and run
+    side by side.
     """
     pending = [t for t in L.LAYER_ORDER if store.done(t, stamp) is None]
     if pending and store.done("_import", stamp) is None:
         order = ["target", "osm_type", "osm_id"]
         store.write("_import", rows(), stamp, key=order, order_by=order)
-    for t in pending:
+
+    def publish(t: str) -> None:
         staged = store.read("_import").filter(F.col("target") == t)
         store.write(t, L.typed_columns(staged, t), stamp)
+
+    with ThreadPoolExecutor(len(L.LAYER_ORDER)) as pool:
+        list(pool.map(publish, pending))
     return {t: store.done(t, stamp) for t in L.LAYER_ORDER}
 
 

@@ -51,10 +51,12 @@ def write_layer(
     key: list[str] | None = ("fid",),
     cell_size: float = 1000.0,
     order_by: list[str] | None = None,
+    keep: int = 0,
 ) -> int:
     """Writes ``df`` to ``path`` whole, with box columns, sorted by grid cell; returns the row count.
 
-    With ``order_by``, rows are sorted by those columns instead, for reads that filter on them.
+    With ``order_by``, rows are sorted by those columns instead, for reads that filter on them. ``keep``
+    superseded versions stay, for readers that still hold them.
 
     Refuses to write when ``key`` is NULL or repeated in some row: the key is checked on the staged
     files, so the input is computed once, and a refused table never replaces the old one.
@@ -74,7 +76,7 @@ def write_layer(
         if not bad.isEmpty():
             _remove(spark, staging)
             raise ValueError(f"key {list(key)} is NULL or repeated in {path}")
-    return spark.read.parquet(_publish(spark, staging, path)).count()
+    return spark.read.parquet(_publish(spark, staging, path, keep)).count()
 
 
 def _remove(spark: SparkSession, folder: str) -> None:
@@ -92,11 +94,11 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if n.startswith("version-"))
 
 
-def _publish(spark: SparkSession, staging: str, path: str) -> str:
+def _publish(spark: SparkSession, staging: str, path: str, keep: int = 0) -> str:
     """Makes a finished folder the table's newest version, by one rename.
 
-    The version just before it stays, since readers may still hold it. Older ones are removed if this
-    process wrote them; others are left to their owner.
+    The versions before it, but for the last ``keep``, are removed if this process wrote them; others are
+    left to their owner.
     """
     before = _versions(spark, path)
     number = int(before[-1].split("-")[1]) + 1 if before else 1
@@ -105,7 +107,7 @@ def _publish(spark: SparkSession, staging: str, path: str) -> str:
     if not fs.rename(source, _fs(spark, target)[0]):
         raise OSError(f"cannot move {staging} to {target}")
     _WRITTEN.add(target)
-    for name in before[:-1]:
+    for name in before[: len(before) - keep]:
         old = f"{path.rstrip('/')}/{name}"
         if old in _WRITTEN:
             _WRITTEN.remove(old)
