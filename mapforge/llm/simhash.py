@@ -9,11 +9,16 @@ worked on. All variants meet exactly as if each had been shuffled by itself.
 
 A block returns no pairs but the links of a spanning forest of its own, so thousands of near copies
 give thousands of rows, not their square. Equal fingerprints are one fingerprint from the start.
+
+Near copies share their leading bits, so one large family of them can fill one block. Such a block is dealt
+to several tasks by a hash of the variants that is linear in their bits: each task knows which bits to flip to
+get its own variants and writes out no others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -22,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapforge.llm.text import FOLD, Texts, annotate
+from mapforge.llm.text import FOLD, Texts, annotate, mix
 from mapforge.operators.components import connected_components
 from mapforge.session import checkpoint_dir
 
@@ -31,6 +36,10 @@ BITS = 64
 BLOCK_VARIANTS = 1 << 22
 #: Variants sorted at a time within a block.
 SORT_VARIANTS = 1 << 22
+#: A block with more than this share of all variants is split until no piece has more.
+MOST_PIECES = 1024
+#: One 22-bit code for every bit of a fingerprint; see ``spread``.
+CODES = mix(np.arange(1, BITS + 1, dtype=np.uint64)) >> np.uint64(42)
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -82,32 +91,47 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     return root
 
 
-def _links_of_block(block: int, marks: np.ndarray, lead: int, radius: int) -> np.ndarray:
-    """Least linked fingerprint position for each of a block's fingerprints."""
+def spread(values: np.ndarray) -> np.ndarray:
+    """Hash of 22 bits that is linear: ``spread(x ^ mask) == spread(x) ^ spread(mask)``."""
+    out = np.zeros(len(values), np.uint64)
+    for bit, code in enumerate(CODES):
+        out ^= (values >> np.uint64(bit) & np.uint64(1)) * code
+    return out
+
+
+@lru_cache(maxsize=64)
+def _ball(bits: int, most: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The masks of ``flips`` in the order of their hashes modulo ``parts``, a power of two, and those hashes."""
+    masks = flips(bits, most)
+    keys = spread(masks) & np.uint64(parts - 1)
+    order = np.argsort(keys, kind="stable")
+    return masks[order], keys[order]
+
+
+def _links_of_block(block: int, piece: int, pieces: int, marks: np.ndarray, lead: int, radius: int) -> np.ndarray:
+    """Least linked position for each of a block's fingerprints, by the variants of one of its pieces."""
     rest = BITS - lead
     far = np.bitwise_count((marks >> np.uint64(rest)) ^ np.uint64(block))
     tail = marks & np.uint64((1 << rest) - 1)
+    own = spread(tail)
+    members = [np.flatnonzero(far == d) for d in range(radius + 1)]
     root = np.arange(len(marks))
-    # runs of variants with the same top bits below the prefix are sorted together, so that memory is
-    # bounded however many fingerprints share the block
-    total = sum(len(flips(rest, radius - d)) * int((far == d).sum()) for d in range(radius + 1))
-    parts = 1
-    while total / parts > SORT_VARIANTS and parts < 1 << 12:
-        parts *= 2
-    for part in range(parts):
+    # a bounded number of variants is written out and sorted at a time, however many fingerprints share the block
+    total = sum(len(_ball(rest, radius - d, 1)[0]) * len(m) for d, m in enumerate(members)) / pieces
+    rounds = 1
+    while total / rounds > SORT_VARIANTS and rounds < 1 << 11:
+        rounds *= 2
+    for part in range(piece, pieces * rounds, pieces):
         values, owners = [], []
-        for d in range(radius + 1):
-            own = np.flatnonzero(far == d)
-            masks = flips(rest, radius - d)
-            for at in range(0, len(own), step := max(1, SORT_VARIANTS // len(masks))):
-                some = own[at : at + step]
-                variants = (tail[some][:, None] ^ masks[None, :]).ravel()
-                owner = np.repeat(some, len(masks))
-                if parts > 1:
-                    chosen = (variants * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52) & np.uint64(parts - 1) == part
-                    variants, owner = variants[chosen], owner[chosen]
-                values.append(variants)
-                owners.append(owner)
+        for d, some in enumerate(members):
+            masks, keys = _ball(rest, radius - d, pieces * rounds)
+            wanted = (own[some] ^ np.uint64(part)) & np.uint64(pieces * rounds - 1)
+            begin = np.searchsorted(keys, wanted)
+            held = np.searchsorted(keys, wanted, side="right") - begin
+            owner = np.repeat(some, held)
+            mask = np.arange(len(owner)) + np.repeat(begin - (np.cumsum(held) - held), held)
+            values.append(tail[owner] ^ masks[mask])
+            owners.append(owner)
         variants, owner = np.concatenate(values), np.concatenate(owners)
         order = np.argsort(variants)
         variants, owner = variants[order], owner[order]
@@ -120,20 +144,31 @@ def _links_of_block(block: int, marks: np.ndarray, lead: int, radius: int) -> np
     return root
 
 
-def near_fingerprints(marks: DataFrame, distance: int = 4) -> DataFrame:
+def near_fingerprints(marks: DataFrame, distance: int = 4, block_variants: int = BLOCK_VARIANTS) -> DataFrame:
     """``src, dst``: links that connect all fingerprints at most ``distance`` (even) bits apart.
 
     ``marks`` holds distinct ``fingerprint`` values with a ``node`` id each. The links span the same
-    components as all close pairs do.
+    components as all close pairs do. Blocks hold about ``block_variants`` variants each.
     """
     if distance % 2:
         raise ValueError("distance must be even: both sides move by half of it")
     radius = distance // 2
-    n = marks.count()
-    lead = min(40, max(4, int(np.ceil(np.log2(max(1, n * len(flips(BITS, radius)) / BLOCK_VARIANTS))))))
+    total = marks.count() * len(flips(BITS, radius))
+    lead = min(40, max(4, int(np.ceil(np.log2(max(1, total / block_variants))))))
     prefix = F.shiftrightunsigned("fingerprint", BITS - lead)
     masks = F.array(*[F.lit(int(m)) for m in flips(lead, radius)])
     dealt = marks.select(F.explode(F.transform(masks, lambda m: prefix.bitwiseXOR(m))).alias("block"), "node", "fingerprint")
+    # all blocks together hold ``total`` variants, so fewer than MOST_PIECES of them exceed the limit
+    limit = max(4 * block_variants, total / MOST_PIECES)
+    balls = F.array(*[F.lit(len(flips(BITS - lead, radius - d))) for d in range(radius + 1)])
+    size = F.sum(F.get(balls, F.bit_count(prefix.bitwiseXOR(F.col("block")))))
+    large = dealt.groupBy("block").agg(size.alias("size")).filter(F.col("size") > limit)
+    large = large.select("block", F.pow(2.0, F.ceil(F.log2(F.col("size") / limit))).cast("bigint").alias("pieces"))
+    pieces = F.coalesce("pieces", F.lit(1).cast("bigint"))
+    dealt = dealt.join(F.broadcast(large), "block", "left").select(
+        "block", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)).alias("piece"), pieces.alias("pieces"), "node", "fingerprint"
+    )
+    dealt = dealt.select((F.col("block") * MOST_PIECES + F.col("piece")).alias("place"), "pieces", "node", "fingerprint")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -141,25 +176,26 @@ def near_fingerprints(marks: DataFrame, distance: int = 4) -> DataFrame:
 
         def links() -> Iterator[pa.RecordBatch]:
             if sum(b.num_rows for b in held) > 1:
-                node = np.concatenate([b.column(1).to_numpy() for b in held])
-                mark = np.concatenate([b.column(2).to_numpy() for b in held]).view(np.uint64)
-                root = _links_of_block(current, mark, lead, radius)
+                pieces = held[0].column(1)[0].as_py()
+                node = np.concatenate([b.column(2).to_numpy() for b in held])
+                mark = np.concatenate([b.column(3).to_numpy() for b in held]).view(np.uint64)
+                root = _links_of_block(*divmod(current, MOST_PIECES), pieces, mark, lead, radius)
                 linked = np.flatnonzero(root != np.arange(len(root)))
                 yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], ["src", "dst"])
 
         for batch in batches:
-            blocks = batch.column(0).to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+            places = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(places)]
             for a, b in zip(edges, edges[1:]):
                 if a == b:
                     continue
-                if blocks[a] != current:
+                if places[a] != current:
                     yield from links()
-                    held, current = [], int(blocks[a])
+                    held, current = [], int(places[a])
                 held.append(batch.slice(a, b - a))
         yield from links()
 
-    return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(run, "src bigint, dst bigint")
+    return dealt.repartition("place").sortWithinPartitions("place").mapInArrow(run, "src bigint, dst bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:

@@ -5,7 +5,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from mapforge.llm.embeddings import near_vectors
-from mapforge.llm.simhash import flips, keep_first, near_duplicates
+from mapforge.llm.simhash import flips, keep_first, near_duplicates, near_fingerprints, spread
 from mapforge.llm.substrings import cut_repeats
 
 
@@ -108,6 +108,26 @@ def test_variants_cover_the_ball():
     assert len(set(masks.tolist())) == 1 + 12 + 66 and max(int(m).bit_count() for m in masks) == 2
 
 
+def test_spread_is_linear():
+    dice = np.random.default_rng(5)
+    a, b = dice.integers(0, 2**64, (2, 50), np.uint64)
+    assert (spread(a ^ b) == spread(a) ^ spread(b)).all()
+
+
+def test_a_family_that_fills_its_block_is_split_and_keeps_its_links(spark):
+    dice = np.random.default_rng(4)
+    centre = int(dice.integers(0, 2**63))
+    marks = {int(m) for m in dice.integers(0, 2**63, 40)} | {centre}
+    for _ in range(150):  # one to seven bits away from the centre
+        marks.add(centre ^ sum(1 << int(b) for b in set(dice.integers(0, 63, dice.integers(1, 8)))))
+    ids = dict(enumerate(sorted(marks)))
+    close = [(a, b) for a in ids for b in ids if a < b and (ids[a] ^ ids[b]).bit_count() <= 4]
+    table = spark.createDataFrame(list(ids.items()), "node bigint, fingerprint bigint")
+    for block_variants in (1 << 22, 1 << 12, 1 << 8):
+        links = [(r.src, r.dst) for r in near_fingerprints(table, 4, block_variants).collect()]
+        assert _components(ids, links) == _components(ids, close)
+
+
 def test_near_vectors_equal_brute_force(spark):
     dice = np.random.default_rng(3)
     rows = []
