@@ -21,6 +21,8 @@ from mapforge.session import checkpoint_dir
 
 #: Position that stands for the whole text of a document in the tables of repeated windows.
 WHOLE = -1
+#: Rows of repeated windows are dealt so that no single hash puts more than this fraction of them in one task.
+EVEN_PIECES = 1000
 
 
 def _flat(lists: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,11 +102,18 @@ def _repeated(level: DataFrame, earlier_only: bool) -> DataFrame:
     """Rows whose hash also occurs in another document, or in one with a smaller id.
 
     The hashes are aggregated first, so a passage that a third of all documents share is one row per
-    task; the join back is an ordinary one that adaptive execution can split.
+    task. In the join back, a hash with more than its even share of the rows is dealt over several tasks.
     """
-    owners = level.groupBy("h").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    shared = owners.filter("least < most").select("h", "least")
-    rows = level.join(shared, "h")
+    owners = level.groupBy("h").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("held"))
+    shared = owners.filter("least < most").select("h", "least", "held").checkpoint()
+    even = max(1.0, (shared.agg(F.sum("held")).first()[0] or 0) / EVEN_PIECES)
+    pieces = F.ceil(F.col("held") / even)
+    # fewer than EVEN_PIECES hashes can exceed the even share
+    common = shared.filter(F.col("held") > even).select("h", pieces.alias("pieces"))
+    piece = F.pmod(F.xxhash64("doc_id", "pos"), F.coalesce("pieces", F.lit(1).cast("bigint")))
+    dealt = level.join(F.broadcast(common), "h", "left").select("h", "doc_id", "pos", piece.alias("piece"))
+    copies = shared.select("h", "least", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)).alias("piece"))
+    rows = dealt.join(copies, ["h", "piece"])
     if earlier_only:
         return rows.filter("doc_id > least").select("doc_id", "pos")
     # the smallest document of a group of equal texts speaks for all of them
