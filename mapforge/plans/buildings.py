@@ -82,11 +82,17 @@ def touching_components(
     base = features.select(F.col(key).alias("k"), F.col(geom).alias("g")).withColumn(
         "box", G.bbox(F.col("g"))
     )
-    left = base.select(F.col("k").alias("l_k"), F.col("g").alias("l_g"), F.col("box").alias("l_box"))
-    right = base.select(
-        F.col("k").alias("r_k"), F.col("g").alias("r_g"), F.col("box").alias("r_box")
+    # only keys and boxes are copied to the grid cells, of which a regional forest covers tens of
+    # thousands; shapes are fetched for the pairs whose boxes meet
+    left = base.select(F.col("k").alias("l_k"), F.col("box").alias("l_box"))
+    right = base.select(F.col("k").alias("r_k"), F.col("box").alias("r_box"))
+    pairs = (
+        box_pairs(left, right, cell_size, keep_cell=True)
+        .filter(F.col("l_k") < F.col("r_k"))
+        .select("l_k", "r_k", "cell")
+        .join(base.select(F.col("k").alias("l_k"), F.col("g").alias("l_g")), "l_k")
+        .join(base.select(F.col("k").alias("r_k"), F.col("g").alias("r_g")), "r_k")
     )
-    pairs = box_pairs(left, right, cell_size, keep_cell=True).filter(F.col("l_k") < F.col("r_k"))
     links = pairs.filter(F.call_function("mf_intersects", F.col("l_g"), F.col("r_g")))
     # components within each region of 8 x 8 cells first (a union-find per region, whose size
     # the map's density bounds); only the resulting stars go through the distributed rounds,
