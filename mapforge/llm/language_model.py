@@ -1,7 +1,7 @@
 """Cross-entropy difference between a target and a background language model.
 
 Both are word-pair models over one vocabulary, with the same pairs and the same smoothing. The background
-counts all documents, the target a bounded number of chosen ones. A word's loss difference is its negative log
+counts all documents, the target the chosen ones. A word's loss difference is its negative log
 probability under the target model less that under the background model; a document's score is the mean
 over its words, so lower means closer to the target (Moore and Lewis, ACL 2010).
 
@@ -26,8 +26,6 @@ WORD_SHARE = 4e-6
 PAIR_SHARE = 2e-6
 #: Least occurrences of either, so that a small corpus does not learn its documents by heart.
 LEAST_COUNT = 20.0
-#: Documents that the target model learns from: few enough to send their ids to every task.
-TARGET_DOCS = 50_000
 #: Text counted at a time; larger slices repeat fewer words.
 COUNT_BYTES = 8 << 20
 #: Weight of the single-word estimate in a pair's probability.
@@ -103,11 +101,10 @@ class Models:
 
 
 def train(docs: DataFrame, target: DataFrame) -> Models:
-    """Both models from ``docs``, the target one from up to ``TARGET_DOCS`` whose ``doc_id`` is in ``target``."""
+    """Both models from ``docs``, the target one from those whose ``doc_id`` is in ``target``."""
     checkpoint_dir(docs.sparkSession)
-    chosen = target.filter("doc_id is not null").select("doc_id").distinct()
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCS).withColumn("target", F.lit(True))
-    marked = docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(chosen.checkpoint()), "doc_id", "left")
+    chosen = target.filter("doc_id is not null").select("doc_id").distinct().withColumn("target", F.lit(True))
+    marked = docs.filter("text is not null").select("doc_id", "text").join(chosen, "doc_id", "left")
     marked = marked.select("text", F.coalesce("target", F.lit(False)).alias("target"))
     by_word = _counts(marked, lambda words: (words.hashes(), words.row)).checkpoint()
     totals = np.array([x or 0 for x in by_word.agg(F.sum("n"), F.sum("n_target")).first()], np.float64)

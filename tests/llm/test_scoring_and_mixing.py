@@ -19,6 +19,13 @@ def test_documents_like_the_target_score_lower(spark, documents, prose):
     assert cross_entropy_difference(documents([]), target).count() == 0
 
 
+def test_every_target_document_counts(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('ba ke', id % 900, ' li', id % 700) as text")
+    scores = cross_entropy_difference(docs, docs.select("doc_id"))
+    # with all documents as the target, both models are the same
+    assert scores.agg({"score": "max"}).first()[0] == scores.agg({"score": "min"}).first()[0] == 0.0
+
+
 def test_rates_meet_the_targets(spark):
     rows = [(i, 10 + i % 7, [0.9, 0.1] if i % 5 else [0.2, 0.8]) for i in range(200)]
     members = spark.createDataFrame(rows, "doc_id bigint, n_tokens bigint, p array<double>")
