@@ -26,6 +26,14 @@ def test_every_target_document_counts(spark):
     assert scores.agg({"score": "max"}).first()[0] == scores.agg({"score": "min"}).first()[0] == 0.0
 
 
+def test_rare_words_count_in_a_large_corpus(spark):
+    common = spark.range(2_000).selectExpr("id as doc_id", "repeat('ba ', 5000) as text")
+    rare = spark.range(2_000, 2_060).selectExpr("id as doc_id", "if(id % 2 = 0, 'zu ke', 'vo li') as text")
+    found = cross_entropy_difference(common.unionByName(rare), rare.filter("doc_id % 2 = 0")).filter("doc_id >= 2000")
+    scores = {r.doc_id: r.score for r in found.collect()}
+    assert max(scores[i] for i in range(2_000, 2_060, 2)) < min(scores[i] for i in range(2_001, 2_060, 2))
+
+
 def test_rates_meet_the_targets(spark):
     rows = [(i, 10 + i % 7, [0.9, 0.1] if i % 5 else [0.2, 0.8]) for i in range(200)]
     members = spark.createDataFrame(rows, "doc_id bigint, n_tokens bigint, p array<double>")
