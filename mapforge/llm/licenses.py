@@ -1,8 +1,9 @@
-"""Licence notices in documents: fixed phrases, and longer notices found through their rarest words.
+"""Licence notices in documents: fixed phrases, and longer notices found through their rare words.
 
-For each text the licence words that are rarest in the corpus are looked up in an index of word
-positions of the known notices. Places where several of them stand at the right distances from each
-other are candidates; a candidate counts when the notice's key phrase stands there word for word.
+Licence words weigh more the rarer they are in the corpus. Wherever those close to each other weigh enough
+for a notice, they are looked up in an index of word positions of the known notices. Places where several
+of them stand at the right distances from each other are candidates; a candidate counts when the notice's
+key phrase stands there word for word. What else a text holds does not matter to a notice.
 """
 
 from __future__ import annotations
@@ -45,9 +46,11 @@ NOTICES = [
      "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
 
-#: Rare words looked up for each text, and words a notice may be out of place by.
+#: A notice needs half the weight of so many of its rarest words; words its key phrase may be out of place by.
 RAREST = 6
 SLACK = 3
+#: More than sums of weights can be off by.
+ROUNDING = 1e-6
 
 
 def _word_hashes(text: str) -> np.ndarray:
@@ -147,21 +150,18 @@ def find_licenses(docs: DataFrame) -> DataFrame:
                 base[r].add(label)
         score = (n_base > 0).astype(float)
         labels = [set(b) for b in base]
-        # the rarest licence words of each text
+        # licence words that stand among others rare enough together for some notice
         at, word = notices.known(h)
-        pairs = np.unique(words.row[at] * len(idf) + word)
-        row, word_of = pairs // len(idf), pairs % len(idf)
-        order = np.lexsort((-idf[word_of], row))
-        rank = np.arange(len(order)) - np.searchsorted(row[order], row[order])
-        rare = np.sort(pairs[order][rank < RAREST])
-        chosen = np.isin(words.row[at] * len(idf) + word, rare)
+        longest = int(notices.size.max())
+        sums = np.append(0, np.cumsum(idf[word]))
+        around = sums[np.searchsorted(at, at + longest)] - sums[np.searchsorted(at, at - longest)]
+        chosen = around >= needed.min() - ROUNDING
         at, word = at[chosen], word[chosen]
         # notices that hold them, by where each would have to begin
         held = notices.held[word]
         own = np.repeat(np.arange(len(at)), held)
         entry = notices.begin[word[own]] + np.arange(len(own)) - np.repeat(np.cumsum(held) - held, held)
         notice = notices.notice[entry]
-        longest = int(notices.size.max())
         width = len(h) + longest + 1
         begin = at[own] - notices.pos[entry] + longest
         places, which = np.unique((words.row[at[own]] * len(NOTICES) + notice) * width + begin, return_inverse=True)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mapforge.llm.decontamination import drop_contaminated, find_passages
-from mapforge.llm.licenses import find_licenses
+from mapforge.llm.licenses import NOTICES, find_licenses
 from mapforge.llm.quality import quality_scores
 from mapforge.llm.text import NOT_SPACE, Texts, Words, windows
 from mapforge.llm.toxicity import marginals, score_texts, train_on_labels
@@ -68,6 +68,15 @@ def test_license_phrases_equal_a_plain_search(documents, prose):
         assert 0 <= r.score <= 1 and (r.score > 0) == bool(r.labels)
 
 
+def test_every_notice_of_a_text_is_found(documents, prose):
+    notices = [text for _, _, text in NOTICES]
+    texts = {i: prose(i, 100) for i in range(50)} | {i: f"{prose(i, 50)} {text}" for i, text in enumerate(notices, 50)}
+    texts |= {100: " ".join(notices), 101: f" {prose(1, 80)} ".join(notices), 102: " ".join(notices * 20)}
+    found = {r.doc_id: r.labels for r in find_licenses(documents(texts)).collect()}
+    assert found[100] == found[101] == found[102] == sorted({label for label, _, _ in NOTICES})
+    assert all(label in found[i] for i, (label, _, _) in enumerate(NOTICES, 50))
+
+
 def test_marginals_equal_enumeration():
     dice = np.random.default_rng(1)
     strength, step = dice.uniform(0.1, 3, (11, 2)), dice.uniform(0.2, 2, (2, 2))
