@@ -33,8 +33,6 @@ class Rule:
 #: Share of decided URLs that a combination needs, and share of them with the same verdict.
 SUPPORT = 0.01
 CONFIDENCE = 0.8
-#: Tokens of a combination, the verdict included.
-LONGEST = 4
 
 _VERDICTS = ("allow", "block")
 
@@ -80,7 +78,6 @@ def mine_rules(decided: DataFrame, support: float, confidence: float) -> DataFra
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = (
         model.associationRules.filter(F.startswith(F.col("consequent")[0], F.lit("verdict:")))
-        .filter(F.size("antecedent") < LONGEST)
         .select(
             F.array_sort("antecedent").alias("tokens"),
             F.substring(F.col("consequent")[0], len("verdict:") + 1, 100).alias("verdict"),

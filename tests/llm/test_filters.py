@@ -145,3 +145,14 @@ def test_urls_by_fixed_and_mined_rules(spark):
     assert rows[207].rule is None and rows[208].rule == "bad.org/x" and rows[208].verdict == "block"
     assert (rows[209].host, rows[209].path) == ("\n.org", "/a\nb")
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_a_rule_of_many_tokens_decides(spark):
+    parts = ["red", "green", "blue", "white"]
+    paths = ["/".join(p for p in parts if p != left_out) for left_out in parts]
+    # any three parts are as often allowed as blocked, all four are always blocked
+    urls = ["http://bad.org/" + "/".join(parts)] * 40 + [f"http://good.com/{p}" for p in paths] * 40
+    urls += ["http://other.net/" + "/".join(parts), f"http://other.net/{paths[0]}"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    rows = {r.page_id: r.verdict for r in judge_urls(pages, [Rule("bad.org", "/", "block"), Rule("good.com", "/", "allow")]).collect()}
+    assert (rows[200], rows[201]) == ("block", "allow")
