@@ -11,8 +11,8 @@ A block returns no pairs but the links of a spanning forest of its own, so thous
 give thousands of rows, not their square. Equal fingerprints are one fingerprint from the start.
 
 Near copies share their leading bits, so one large family of them can fill one block. Such a block is dealt
-to several tasks by a hash of the variants that is linear in their bits: each task knows which bits to flip to
-get its own variants and writes out no others.
+again by more leading bits until no block holds too much. A task gets only fingerprints that have a variant in
+its block, which are ever fewer, however large the family.
 """
 
 from __future__ import annotations
@@ -36,8 +36,10 @@ BITS = 64
 BLOCK_VARIANTS = 1 << 22
 #: Variants sorted at a time within a block.
 SORT_VARIANTS = 1 << 22
-#: A block with more than this share of all variants is split until no piece has more.
-MOST_PIECES = 1024
+#: Leading bits by which a crowded block is dealt again, and most leading bits of any block. With so many, a
+#: block can hold no more than some ten thousand fingerprints.
+MORE_BITS = 4
+MOST_BITS = 60
 #: One 22-bit code for every bit of a fingerprint; see ``spread``.
 CODES = mix(np.arange(1, BITS + 1, dtype=np.uint64)) >> np.uint64(42)
 
@@ -108,8 +110,10 @@ def _ball(bits: int, most: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return masks[order], keys[order]
 
 
-def _links_of_block(block: int, piece: int, pieces: int, marks: np.ndarray, lead: int, radius: int) -> np.ndarray:
-    """Least linked position for each of a block's fingerprints, by the variants of one of its pieces."""
+def _links_of_block(block: int, marks: np.ndarray, radius: int) -> np.ndarray:
+    """Least linked position for each of a block's fingerprints, by the variants that begin with its bits."""
+    lead = block.bit_length() - 1
+    block -= 1 << lead
     rest = BITS - lead
     far = np.bitwise_count((marks >> np.uint64(rest)) ^ np.uint64(block))
     tail = marks & np.uint64((1 << rest) - 1)
@@ -117,15 +121,15 @@ def _links_of_block(block: int, piece: int, pieces: int, marks: np.ndarray, lead
     members = [np.flatnonzero(far == d) for d in range(radius + 1)]
     root = np.arange(len(marks))
     # a bounded number of variants is written out and sorted at a time, however many fingerprints share the block
-    total = sum(len(_ball(rest, radius - d, 1)[0]) * len(m) for d, m in enumerate(members)) / pieces
+    total = sum(len(_ball(rest, radius - d, 1)[0]) * len(m) for d, m in enumerate(members))
     rounds = 1
     while total / rounds > SORT_VARIANTS and rounds < 1 << 11:
         rounds *= 2
-    for part in range(piece, pieces * rounds, pieces):
+    for part in range(rounds):
         values, owners = [], []
         for d, some in enumerate(members):
-            masks, keys = _ball(rest, radius - d, pieces * rounds)
-            wanted = (own[some] ^ np.uint64(part)) & np.uint64(pieces * rounds - 1)
+            masks, keys = _ball(rest, radius - d, rounds)
+            wanted = (own[some] ^ np.uint64(part)) & np.uint64(rounds - 1)
             begin = np.searchsorted(keys, wanted)
             held = np.searchsorted(keys, wanted, side="right") - begin
             owner = np.repeat(some, held)
@@ -144,31 +148,58 @@ def _links_of_block(block: int, piece: int, pieces: int, marks: np.ndarray, lead
     return root
 
 
+def _deal(rows: DataFrame, lead: int, more: int, radius: int) -> DataFrame:
+    """Rows of blocks of ``lead`` bits, each in all blocks of ``more`` further bits where it has variants.
+
+    ``block`` is a one followed by the leading bits, ``far`` the number of them in which the fingerprint differs.
+    """
+    bits = F.shiftrightunsigned("fingerprint", BITS - lead - more).bitwiseAND(F.lit((1 << more) - 1))
+    masks = F.filter(F.array(*[F.lit(int(m)) for m in flips(more, radius)]), lambda m: F.bit_count(m) <= radius - F.col("far"))
+    dealt = rows.select("node", "fingerprint", "block", "far", F.explode(masks).alias("mask"))
+    return dealt.select(
+        "node", "fingerprint", F.shiftleft("block", more).bitwiseOR(bits.bitwiseXOR(F.col("mask"))).alias("block"),
+        (F.col("far") + F.bit_count("mask")).alias("far"),
+    )
+
+
+def deal_blocks(marks: DataFrame, radius: int, block_variants: int) -> DataFrame:
+    """``node, fingerprint, block``: every fingerprint in each block where it has variants.
+
+    Blocks share no variants and together hold all. None has more than four times ``block_variants`` of them,
+    unless it has ``MOST_BITS`` leading bits.
+    """
+    total = marks.count() * len(flips(BITS, radius))
+    more = min(40, max(4, int(np.ceil(np.log2(max(1, total / block_variants))))))
+    rows = marks.select("node", "fingerprint", F.lit(1).cast("bigint").alias("block"), F.lit(0).alias("far"))
+    lead, done = 0, None
+    while True:
+        rows = _deal(rows, lead, more, radius)
+        lead += more
+        balls = F.array(*[F.lit(len(flips(BITS - lead, radius - d))) for d in range(radius + 1)])
+        sizes = rows.groupBy("block").agg(F.sum(F.get(balls, F.col("far"))).alias("size"))
+        # blocks share no variants, so only few can be crowded
+        crowded = sizes.filter(F.col("size") > 4 * block_variants).select("block").checkpoint()
+        last = lead >= MOST_BITS or crowded.isEmpty()
+        fit = rows if last else rows.join(F.broadcast(crowded), "block", "left_anti")
+        fit = fit.select("node", "fingerprint", "block")
+        done = fit if done is None else done.unionByName(fit)
+        if last:
+            return done
+        rows = rows.join(F.broadcast(crowded), "block", "left_semi")
+        more = min(MORE_BITS, MOST_BITS - lead)
+
+
 def near_fingerprints(marks: DataFrame, distance: int = 4, block_variants: int = BLOCK_VARIANTS) -> DataFrame:
     """``src, dst``: links that connect all fingerprints at most ``distance`` (even) bits apart.
 
     ``marks`` holds distinct ``fingerprint`` values with a ``node`` id each. The links span the same
     components as all close pairs do. Blocks hold about ``block_variants`` variants each.
     """
+    checkpoint_dir(marks.sparkSession)
     if distance % 2:
         raise ValueError("distance must be even: both sides move by half of it")
     radius = distance // 2
-    total = marks.count() * len(flips(BITS, radius))
-    lead = min(40, max(4, int(np.ceil(np.log2(max(1, total / block_variants))))))
-    prefix = F.shiftrightunsigned("fingerprint", BITS - lead)
-    masks = F.array(*[F.lit(int(m)) for m in flips(lead, radius)])
-    dealt = marks.select(F.explode(F.transform(masks, lambda m: prefix.bitwiseXOR(m))).alias("block"), "node", "fingerprint")
-    # all blocks together hold ``total`` variants, so fewer than MOST_PIECES of them exceed the limit
-    limit = max(4 * block_variants, total / MOST_PIECES)
-    balls = F.array(*[F.lit(len(flips(BITS - lead, radius - d))) for d in range(radius + 1)])
-    size = F.sum(F.get(balls, F.bit_count(prefix.bitwiseXOR(F.col("block")))))
-    large = dealt.groupBy("block").agg(size.alias("size")).filter(F.col("size") > limit)
-    large = large.select("block", F.pow(2.0, F.ceil(F.log2(F.col("size") / limit))).cast("bigint").alias("pieces"))
-    pieces = F.coalesce("pieces", F.lit(1).cast("bigint"))
-    dealt = dealt.join(F.broadcast(large), "block", "left").select(
-        "block", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)).alias("piece"), pieces.alias("pieces"), "node", "fingerprint"
-    )
-    dealt = dealt.select((F.col("block") * MOST_PIECES + F.col("piece")).alias("place"), "pieces", "node", "fingerprint")
+    dealt = deal_blocks(marks, radius, block_variants)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -176,15 +207,14 @@ def near_fingerprints(marks: DataFrame, distance: int = 4, block_variants: int =
 
         def links() -> Iterator[pa.RecordBatch]:
             if sum(b.num_rows for b in held) > 1:
-                pieces = held[0].column(1)[0].as_py()
-                node = np.concatenate([b.column(2).to_numpy() for b in held])
-                mark = np.concatenate([b.column(3).to_numpy() for b in held]).view(np.uint64)
-                root = _links_of_block(*divmod(current, MOST_PIECES), pieces, mark, lead, radius)
+                node = np.concatenate([b.column(0).to_numpy() for b in held])
+                mark = np.concatenate([b.column(1).to_numpy() for b in held]).view(np.uint64)
+                root = _links_of_block(current, mark, radius)
                 linked = np.flatnonzero(root != np.arange(len(root)))
                 yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], ["src", "dst"])
 
         for batch in batches:
-            places = batch.column(0).to_numpy()
+            places = batch.column(2).to_numpy()
             edges = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(places)]
             for a, b in zip(edges, edges[1:]):
                 if a == b:
@@ -195,7 +225,7 @@ def near_fingerprints(marks: DataFrame, distance: int = 4, block_variants: int =
                 held.append(batch.slice(a, b - a))
         yield from links()
 
-    return dealt.repartition("place").sortWithinPartitions("place").mapInArrow(run, "src bigint, dst bigint")
+    return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(run, "src bigint, dst bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:

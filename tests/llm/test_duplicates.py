@@ -5,7 +5,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from mapforge.llm.embeddings import near_vectors
-from mapforge.llm.simhash import flips, keep_first, near_duplicates, near_fingerprints, spread
+from mapforge.llm.simhash import deal_blocks, flips, keep_first, near_duplicates, near_fingerprints, spread
 from mapforge.llm.substrings import cut_repeats
 
 
@@ -128,6 +128,14 @@ def test_a_family_that_fills_its_block_is_split_and_keeps_its_links(spark):
         assert _components(ids, links) == _components(ids, close)
 
 
+def test_no_task_gets_a_whole_family(spark):
+    dice = np.random.default_rng(6)
+    family = {sum(1 << int(b) for b in dice.choice(63, 6, replace=False)) for _ in range(2_000)}
+    table = spark.createDataFrame(list(enumerate(family)), "node bigint, fingerprint bigint")
+    sizes = [r["count"] for r in deal_blocks(table, 2, 1 << 12).groupBy("block").count().collect()]
+    assert max(sizes) < len(family) / 2
+
+
 def test_near_vectors_equal_brute_force(spark):
     dice = np.random.default_rng(3)
     rows = []
