@@ -121,7 +121,11 @@ def mixing_rates(docs: DataFrame, targets: dict[str, float], domain: str = "lang
 
 
 def mix(docs: DataFrame, targets: dict[str, float], domain: str = "lang") -> DataFrame:
-    """Every document as many times as it is to be drawn, with its ``rate`` and the number of the ``copy``."""
-    rates = mixing_rates(docs, targets, domain).filter("copies > 0").select("doc_id", "rate", "copies")
+    """Every document as many times as it is to be drawn, with its ``rate`` and the number of the ``copy``.
+
+    Rows with a NULL ``doc_id`` stay as they are: rate 1.0 and one copy.
+    """
+    rates = mixing_rates(docs, targets, domain).filter("doc_id is not null").select("doc_id", "rate", "copies")
     plain = docs.drop("rate", "copies", "copy")
-    return plain.join(rates, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    drawn = plain.join(rates, "doc_id", "left").fillna({"rate": 1.0, "copies": 1}).filter("copies > 0")
+    return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).drop("copies")

@@ -61,6 +61,12 @@ def test_mixture_by_language(documents, prose):
     assert {r.rate for r in mixing_rates(english, {"en": 1.0}).collect()} == {1.0}
 
 
+def test_documents_without_an_id_stay_in_the_mixture(documents, prose):
+    docs = documents({i: prose(i or 0, 30) for i in [None, *range(1, 20)]})
+    rows = [r for r in mix(docs, {"en": 1.0}).collect() if r.doc_id is None]
+    assert [(r.rate, r.copy) for r in rows] == [(1.0, 1)]
+
+
 def test_good_text_is_closer_to_good_text(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
