@@ -6,12 +6,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapforge.llm.alignment import Tokenizers, align
 from mapforge.llm.decontamination import find_passages
 from mapforge.llm.embeddings import near_vectors
 from mapforge.llm.language_model import cross_entropy_difference
+from mapforge.llm.languages import identify
+from mapforge.llm.languages import train as train_languages
 from mapforge.llm.licenses import find_licenses
 from mapforge.llm.mixing import mixing_rates
 from mapforge.llm.quality import quality_scores
@@ -110,3 +115,22 @@ def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block every page, by fixed rules and by rules mined from what those decide."""
     return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned without a fifth of them (``held_out``)."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _held_out(5, 0)
+    told = identify(docs.select("doc_id", "text"), train_languages(docs.filter(~held_out)))
+    return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers match in every document; ``groups_sha256`` identifies the groups.
+
+    ``tokenizers`` is the folder of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``, by default the one that the
+    environment variable TOKENIZER_DIR names. The files are read once and sent to the tasks.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = Tokenizers.read(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return align(_table(spark, data_dir, "documents"), files).withColumnRenamed("groups", "groups_sha256")
