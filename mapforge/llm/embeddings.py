@@ -6,24 +6,40 @@ that meets in several tables counts only in the first, so link counts need no li
 buckets are compared in tiles, each pair of tiles as a group of its own, so that no task holds a whole
 bucket. Equal vectors of a label are one vector with a weight.
 
-A pair at the threshold of 0.98 agrees in one hyperplane with probability 0.936 and in all 16 of a table
-with 0.35; it is missed by all 24 tables with probability 3e-5. Closer pairs are missed less often.
+The number of hyperplanes grows with the logarithm of the number of vectors, so that few vectors share a bucket
+by chance. The number of tables follows from it: a pair at the threshold is missed by all of them with
+probability 3e-5. At 0.98 such a pair agrees in one hyperplane with probability 0.936, in all 16 of a table with
+0.35, and 24 tables are needed. Closer pairs are missed less often.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapforge.operators.components import connected_components
 from mapforge.session import checkpoint_dir
 
-TABLES = 24
-PLANES = 16
+#: Probability with which a pair at the threshold may meet in no table.
+MISSED = 3e-5
+#: Least and most hyperplanes of a table.
+PLANES = 12, 31
 #: Distinct vectors in one side of a comparison.
 TILE = 2048
+#: Buckets of up to this many vectors are compared many at a time.
+SMALL = 16
+
+
+def tables_and_planes(vectors: int, threshold: float) -> tuple[int, int]:
+    """Size of the hash tables for a number of distinct vectors."""
+    planes = int(np.clip(np.ceil(np.log2(max(vectors, 1))), *PLANES))
+    together = (1 - np.arccos(threshold) / np.pi) ** planes
+    return int(np.ceil(np.log(MISSED) / np.log1p(-together))), planes
 
 
 def _codes(tables: int, planes: int, seed: int):
@@ -45,53 +61,112 @@ def _codes(tables: int, planes: int, seed: int):
     return codes
 
 
-def _compare(threshold: float):
-    """Links within a pair of tiles: weights per vector and a spanning set of links."""
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node", ignore_index=True)
-        first, second = rows.tile_a.iloc[0], rows.tile_b.iloc[0]
-        table = rows.bucket_table.iloc[0]
-        left = rows[rows.tile == first]
-        right = left if first == second else rows[rows.tile == second]
-        if not len(left) or not len(right):
-            return pd.DataFrame({"node": [], "links": [], "other": []})
-        a, b = np.stack(left.unit.to_list()), np.stack(right.unit.to_list())
-        near = a @ b.T >= threshold
-        codes_a, codes_b = np.stack(left.codes.to_list()), np.stack(right.codes.to_list())
-        for t in range(table):  # met before
-            near &= codes_a[:, t, None] != codes_b[None, :, t]
-        if first == second:
-            np.fill_diagonal(near, False)
-        ids_a, ids_b = left.node.to_numpy(), right.node.to_numpy()
-        sums = [(ids_a, near @ right.weight.to_numpy())]
-        if first != second:
-            sums.append((ids_b, left.weight.to_numpy() @ near))
-        # each round links every component to the least one that it touches, until all are joined
-        ids = np.unique(np.concatenate([ids_a, ids_b]))
-        at_a, at_b = np.searchsorted(ids, ids_a), np.searchsorted(ids, ids_b)
-        x, y = np.nonzero(near)
-        x, y = at_a[x], at_b[y]
-        root = np.arange(len(ids))
-        while len(x):
-            rx, ry = root[x], root[y]
-            apart = rx != ry
-            x, y, rx, ry = x[apart], y[apart], rx[apart], ry[apart]
-            np.minimum.at(root, np.maximum(rx, ry), np.minimum(rx, ry))
-            while not np.array_equal(root, above := root[root]):
-                root = above
-        node = np.concatenate([s[0] for s in sums])
-        links = np.concatenate([s[1] for s in sums]).astype(np.int64)
-        other = ids[root[np.searchsorted(ids, node)]]
-        some = (links > 0) | (other != node)
-        return pd.DataFrame({"node": node[some], "links": links[some], "other": other[some]})
+def _near(
+    unit: np.ndarray, group: np.ndarray, across: np.ndarray, second: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of one group whose cosine reaches the threshold.
+
+    ``across`` marks groups of two tiles, in which only pairs from different tiles count. Rows are sorted by
+    group and ``second``, which marks the rows of the second tile.
+    """
+    first = np.flatnonzero(np.diff(group, prepend=group[0] - 1))
+    ends = np.append(first[1:], len(group))
+    size = ends - first
+    left, right = [], []
+    large = (size > SMALL) | across[first]
+    later = np.repeat(np.where(large, 0, ends), size) - np.arange(len(group)) - 1  # rows that follow in a small group
+    later = np.maximum(later, 0)
+    i = np.repeat(np.arange(len(group)), later)
+    j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(later) - later, later)
+    near = np.einsum("ij,ij->i", unit[i], unit[j]) >= threshold
+    left.append(i[near])
+    right.append(j[near])
+    for a, b in zip(first[large], ends[large]):
+        if across[a]:
+            cut = a + np.count_nonzero(~second[a:b])
+            i, j = np.nonzero(unit[a:cut] @ unit[cut:b].T >= threshold)
+        else:
+            cut = a
+            i, j = np.nonzero(np.triu(unit[a:b] @ unit[a:b].T >= threshold, 1))
+        left.append(i + a)
+        right.append(j + cut)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _least_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """Least row of each row's component: every round links components to the least one that they touch."""
+    root = np.arange(n)
+    while len(a):
+        ra, rb = root[a], root[b]
+        apart = ra != rb
+        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
+        np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+    return root
+
+
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _compare(threshold: float, tables: int):
+    """Links within each bucket, or pair of tiles of one: weights per vector and a spanning set of links.
+
+    Rows come sorted by group. Whole groups are compared together, as many as a batch holds.
+    """
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        column = {name: rows.column(name).combine_chunks() for name in rows.column_names}
+        node, weight, table = (column[c].to_numpy() for c in ("node", "weight", "bucket_table"))
+        keys = np.stack([column[c].to_numpy() for c in ("bucket", "tile_a", "tile_b")])
+        group = np.cumsum(np.concatenate([[0], (np.diff(keys, axis=1) != 0).any(axis=0)]))
+        across = keys[1] != keys[2]
+        second = column["tile"].to_numpy() != keys[1]
+        width = column["unit"].value_lengths().to_numpy()
+        left, right = [], []
+        for size in np.unique(width):
+            at = np.flatnonzero(width == size)
+            unit = _matrix(column["unit"].take(pa.array(at)), size)
+            a, b = _near(unit, group[at], across[at], second[at], threshold)
+            left.append(at[a])
+            right.append(at[b])
+        a, b = np.concatenate(left), np.concatenate(right)
+        codes = _matrix(column["codes"], tables)
+        new = (codes[a] == codes[b]).argmax(axis=1) == table[a]  # or else the pair met in a table before
+        a, b = a[new], b[new]
+        held = np.bincount(a, weight[b], len(node)) + np.bincount(b, weight[a], len(node))
+        some = np.flatnonzero(held)
+        root = _least_linked(a, b, len(node))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(node[some]), pa.array(held[some].astype(np.int64)), pa.array(node[root[some]])], ["node", "links", "other"]
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("bucket", "tile_a", "tile_b")])
+            last = np.flatnonzero((keys != keys[:, -1:]).any(axis=0))
+            cut = int(last[-1]) + 1 if len(last) else 0
+            before = [held[-1].column(held[-1].schema.get_field_index(c))[-1].as_py() for c in ("bucket", "tile_a", "tile_b")] if held else None
+            if cut or (held and before != keys[:, 0].tolist()):
+                # the last group may go on in the next batch
+                if cut:
+                    yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                else:
+                    yield links(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield links(pa.Table.from_batches(held))
 
     return run
 
 
-def near_vectors(
-    vectors: DataFrame, threshold: float = 0.98, tables: int = TABLES, planes: int = PLANES, seed: int = 7
-) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.98, seed: int = 7) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``(vec_id, embedding, label)``.
 
     ``n_links`` counts the other vectors of the same label with a cosine of ``threshold`` or more.
@@ -115,15 +190,18 @@ def near_vectors(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
         .withColumn("s", scaled)
         .withColumn("unit", F.transform("s", lambda x: x / norm))
-        .select("node", "weight", "label", "unit", _codes(tables, planes, seed)("unit").alias("codes"))
+        .select("node", "weight", "label", "unit")
         .checkpoint()
     )
+    tables, planes = tables_and_planes(classes.count(), threshold)
+    classes = classes.withColumn("codes", _codes(tables, planes, seed)("unit")).checkpoint()
     # only buckets that hold two vectors or more need the vectors themselves
-    places = classes.select("node", "label", F.posexplode("codes").alias("bucket_table", "code"))
-    key = ["label", "bucket_table", "code"]
+    places = classes.select("node", "label", F.size("unit").alias("size"), F.posexplode("codes").alias("bucket_table", "code"))
+    key = ["label", "size", "bucket_table", "code"]
     shared = places.groupBy(*key).agg(F.count("*").alias("held")).filter("held > 1")
+    shared = shared.withColumn("bucket", F.monotonically_increasing_id()).checkpoint()
     parts = F.ceil(F.col("held") / TILE).cast("int")
-    met = places.join(shared, key).select("node", *key, parts.alias("parts"))
+    met = places.join(shared, key).select("node", "bucket", "bucket_table", parts.alias("parts"))
     tile = F.pmod(F.xxhash64("node"), "parts").cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("parts") - 1),
@@ -131,12 +209,14 @@ def near_vectors(
     )
     dealt = (
         met.withColumn("tile", tile)
-        .select("node", *key, "tile", F.inline(pairs))
+        .select("node", "bucket", "bucket_table", "tile", F.inline(pairs))
         .join(classes.select("node", "weight", "unit", "codes"), "node")
     )
+    group = ["bucket", "tile_a", "tile_b"]
     found = (
-        dealt.groupBy(*key, "tile_a", "tile_b")
-        .applyInPandas(_compare(threshold), "node bigint, links bigint, other bigint")
+        dealt.repartition(*group)
+        .sortWithinPartitions(*group, F.col("tile") != F.col("tile_a"), "node")
+        .mapInArrow(_compare(threshold, tables), "node bigint, links bigint, other bigint")
         .checkpoint()
     )
     groups = connected_components(found.select(F.col("node").alias("src"), F.col("other").alias("dst")))
