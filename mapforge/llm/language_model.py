@@ -14,7 +14,6 @@ the corpus counts of those of its own that the models keep. With these it scores
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapforge.llm.shuffles import brief_shuffles
 from mapforge.llm.text import FOLD, Texts, Words, mix, slices
 from mapforge.session import checkpoint_dir
 
@@ -196,18 +196,6 @@ class Models:
         return np.log(p[:, 0]) - np.log(p[:, 1])
 
 
-@contextmanager
-def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Queries made inside free their shuffle files when they end, not when their DataFrames are collected."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, "false")
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id, n_words, score`` for every document; a lower score is closer to the target documents.
 
@@ -229,7 +217,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     texts = dealt(docs.select("doc_id", "text"), F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(by_id))
     chosen = dealt(target.select(F.col("doc_id").try_cast(id_type)).filter("doc_id is not null").distinct(), by_id)
     kept_ddl = ", ".join([_COUNTS, *(f"{name} bigint" for name in _TOTALS)])
-    with _brief_shuffles(spark):
+    with brief_shuffles(spark):
         packed = texts.groupBy("slice").cogroup(chosen.groupBy("slice")).applyInArrow(
             _count_slice(n_ranges), f"range bigint, {_COUNTS}"
         )

@@ -3,19 +3,23 @@
 Windows of words that repeat at one length are the only candidates at twice that length. The first
 level looks at half the final length and, of the short windows inside each full-length window, only at
 the one with the least hash. Equal full-length windows choose the same short window, so none is missed,
-while about one short window in thirteen has to be shuffled instead of all. Texts are shuffled once:
-every later step joins small tables of positions to the same exchange.
+while about one short window in thirteen has to be shuffled instead of all. The short windows are read off
+the texts where these lie. Texts are shuffled once for every further level and once to be cut, each time to
+meet small tables of positions.
 
 Hashes have 64 bits. A false match needs two different passages to agree in the hashes of two levels.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mapforge.llm.shuffles import brief_shuffles
 from mapforge.llm.text import Texts, Words, annotate, expand, windows
 from mapforge.session import checkpoint_dir
 
@@ -131,35 +135,35 @@ def repeated_positions(docs: DataFrame, window: int = 50, short: int = 25) -> Da
         lengths.append(2 * lengths[-1])
     if lengths[-1] != window or window == short:
         raise ValueError("window must be short doubled once or more")
-    checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
     texts = docs.filter("doc_id is not null").select("doc_id", "text")
-    level = expand(texts, _first_level(short, 2 * short, window), "h bigint, doc_id bigint, pos int", ["doc_id", "text"])
-    alive = _repeated(level, earlier_only=False)
+    rows = "h bigint, doc_id bigint, pos int"
     whole = None
-    for i, length in enumerate(lengths[1:]):
-        alive = alive.groupBy("doc_id").agg(F.collect_list("pos").alias("pos")).checkpoint()
-        if i == 0:
-            copies = F.array_contains("pos", WHOLE)
-            whole = alive.filter(copies).select("doc_id", F.array(F.lit(WHOLE)).alias("starts"))
-            alive = alive.filter(~copies)
-        if alive.isEmpty():
-            break
-        level = expand(
-            texts.join(alive, "doc_id"), _next_level(length // 2, length, i == 0),
-            "h bigint, doc_id bigint, pos int", ["doc_id", "text", "pos"],
-        )
-        alive = _repeated(level, earlier_only=length == window)
-    else:
-        found = alive.groupBy("doc_id").agg(F.collect_list("pos").alias("starts"))
-        return whole.unionByName(found)
-    return whole
-
-
-def _cut(window: int):
+    with brief_shuffles(spark):
+        alive = _repeated(expand(texts, _first_level(short, 2 * short, window), rows, ["doc_id", "text"]), earlier_only=False)
+        for length in lengths[1:]:
+            alive = alive.groupBy("doc_id").agg(F.collect_list("pos").alias("pos")).checkpoint()
+            if whole is None:
+                copies = F.array_contains("pos", WHOLE)
+                whole = alive.filter(copies).select("doc_id", F.array(F.lit(WHOLE)).alias("starts"))
+                alive = alive.filter(~copies)
+            if alive.isEmpty():
+                return whole
+            # a level is read twice, its texts are shuffled only once
+            level = expand(
+                texts.join(alive, "doc_id"), _next_level(length // 2, length, length == lengths[1]), rows, ["doc_id", "text", "pos"]
+            ).checkpoint()
+            alive = _repeated(level, earlier_only=length == window)
+        found = alive.groupBy("doc_id").agg(F.collect_list("pos").alias("starts")).checkpoint()
+    return whole.unionByName(found)
+
+
+def _cut(window: int, column: str):
     def compute(part: pa.RecordBatch) -> dict:
         texts = Texts(part.column("text"))
         words = Words(texts)
-        starts, row = _flat(part.column("_starts"), texts.n)
+        starts, row = _flat(part.column(column), texts.n)
         n_removed = np.zeros(texts.n, np.int64)
         whole = row[starts == WHOLE]
         n_removed[whole] = words.count[whole]
@@ -193,14 +197,14 @@ def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A word goes if any window of ``window`` words that covers it also begins in a document with a
     smaller ``doc_id``. Windows are judged on the given texts, not on what is left of them. Words are
-    runs of characters other than ASCII white space. Adds ``n_words`` (before) and ``n_removed``; other
-    columns stay as they are, white space between remaining words too. Texts that are NULL, empty or
+    runs of characters other than ASCII white space. Adds ``n_words`` (before) and ``n_removed``, which replace
+    columns of these names; other columns stay as they are, white space between remaining words too. Texts that are NULL, empty or
     shorter than the window stay; rows with a NULL ``doc_id`` are compared with nothing and stay.
     ``doc_id`` must otherwise be unique.
     """
-    found = repeated_positions(docs, window).withColumnRenamed("starts", "_starts")
-    # the same filter as in the search, so that both read one exchange of the texts
+    starts = f"_starts_{uuid.uuid4().hex}"  # no column of the input has this name
+    found = repeated_positions(docs, window).withColumnRenamed("starts", starts)
     marked = docs.filter("doc_id is not null").join(found, "doc_id", "left")
-    unknown = docs.filter("doc_id is null").withColumn("_starts", F.lit(None).cast("array<int>"))
+    unknown = docs.filter("doc_id is null").withColumn(starts, F.lit(None).cast("array<int>"))
     added = "text string, n_words bigint, n_removed bigint"
-    return annotate(marked.unionByName(unknown), _cut(window), added).drop("_starts")
+    return annotate(marked.unionByName(unknown), _cut(window, starts), added).drop(starts)
