@@ -81,17 +81,20 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
+def _verdicts(scored: DataFrame, held_out: Column, *more: str) -> DataFrame:
     predicted = (F.col("score") >= 0.7).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *more)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, learned without the labels of a third of them (``held_out``)."""
+    """Toxicity of every document, learned without the labels of a third of them (``held_out``).
+
+    ``spans`` holds the word positions where toxic runs begin and end.
+    """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _held_out(3, 1)
     tagger = train_on_labels(docs, _table(spark, data_dir, "labels").filter(~held_out))
-    return _verdicts(score_toxicity(docs, tagger), held_out)
+    return _verdicts(score_toxicity(docs, tagger), held_out, "spans")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

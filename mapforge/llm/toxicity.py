@@ -125,8 +125,8 @@ def document_features(words: Words, p: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(n), np.log1p(expected), most], axis=1)
 
 
-def _toxic_marks(sample: DataFrame) -> np.ndarray:
-    """Flags of the features that are typical of toxic documents."""
+def _known_features(sample: DataFrame, sizes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of two documents or more, at most ``SIZE``, and which of them are typical of toxic ones."""
 
     def compute(part: pa.RecordBatch) -> dict:
         words = Words(Texts(part.column("text"), FOLD), ALNUM)
@@ -137,63 +137,84 @@ def _toxic_marks(sample: DataFrame) -> np.ndarray:
         return {"feature": kind, "toxic": hit, "plain": np.bincount(inverse, minlength=len(kind)) - hit}
 
     counts = expand(sample, compute, "feature bigint, toxic bigint, plain bigint", ["text", "target"])
-    sizes = dict(sample.groupBy("target").count().collect())
-    ratio = ((F.col("t") + 0.5) / (sizes.get(1, 0) + 1)) / ((F.col("p") + 0.5) / (sizes.get(0, 0) + 1))
-    typical = (
-        counts.groupBy("feature")
-        .agg(F.sum("toxic").alias("t"), F.sum("plain").alias("p"))
-        .filter((F.col("t") >= LEAST_DOCS) & (ratio >= LEAST_RATIO))
-        .toPandas()  # at most SIZE rows
-    )
-    flags = np.zeros(SIZE, bool)
-    flags[typical.feature.to_numpy(np.int64)] = True
-    return flags
+    ratio = ((F.col("t") + 0.5) / (sizes[1] + 1)) / ((F.col("p") + 0.5) / (sizes[0] + 1))
+    typical = (F.col("t") >= LEAST_DOCS) & (ratio >= LEAST_RATIO)
+    known = counts.groupBy("feature").agg(F.sum("toxic").alias("t"), F.sum("plain").alias("p")).filter("t + p >= 2")
+    found = known.select(F.col("feature").cast("int"), typical.alias("typical")).toArrow().sort_by("feature")
+    return found.column("feature").to_numpy(), found.column("typical").to_numpy()
+
+
+def _coded(sample: DataFrame, known: np.ndarray, typical: np.ndarray) -> DataFrame:
+    """``first, kinds, truth``: where chains begin, the places in ``known`` of every word's features (its length for
+    others), and whether the word is toxic; one row for each slice of texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(SIZE, len(known), np.int32)
+        place[known] = np.arange(len(known))
+        marks = np.append(typical, False)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = Words(Texts(part.column("text"), FOLD), ALNUM)
+                kinds = place[token_features(words)]
+                truth = marks[kinds].any(axis=1) & (part.column("target").to_numpy()[words.row] == 1)
+                columns = (words.first.astype(np.int32), kinds, truth)
+                yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], ["first", "kinds", "truth"])
+
+    return sample.mapInArrow(run, "first binary, kinds binary, truth binary")
 
 
 def train(sample: DataFrame, rounds: int = 12, rate: float = 0.5) -> Tagger:
     """Fits the tagger to ``(text, target)`` rows by gradient steps over the whole sample.
 
-    Every round sends the weights out and adds up the gradients that the partitions return. Without
-    toxic rows or without others, every text scores one half.
+    Every round sends the weights out and adds up the gradients that the partitions return. Only features that
+    occur in two documents of the sample have weights. Without toxic rows or without others, every text scores
+    one half.
     """
+    spark = sample.sparkSession
     step = np.ones((2, 2))
-    weights, bias = np.zeros(SIZE), 0.0
     sizes = dict(sample.groupBy("target").count().collect())
     if len(sizes) < 2:
-        return Tagger(weights, bias, step, np.zeros(3))
-    flags = _toxic_marks(sample)
-    log_step = np.zeros((2, 2))
-    slopes = np.full(SIZE + 5, 1e-3)
-
-    def slope_of(part: pa.RecordBatch) -> np.ndarray:
-        words = Words(Texts(part.column("text"), FOLD), ALNUM)
-        kinds = token_features(words)
-        marked = (packed[kinds >> 3] >> (7 - (kinds & 7)).astype(np.uint8) & 1).any(axis=1)
-        truth = marked & (part.column("target").to_numpy()[words.row] == 1)
-        lean = sent[kinds].sum(axis=1, dtype=np.float64) + bias
+        return Tagger(np.zeros(SIZE), 0.0, step, np.zeros(3))
+    known, typical = _known_features(sample, sizes)
+    size = len(known)
+    coded = _coded(sample.coalesce(SHARDS), known, typical).checkpoint()
+    held, bias, log_step = np.zeros(size), 0.0, np.zeros((2, 2))
+    slopes = np.full(size + 5, 1e-3)
+
+    def slope_of(first: np.ndarray, kinds: np.ndarray, truth: np.ndarray) -> np.ndarray:
+        own, base, turn = sent.value
+        lean = own[kinds].sum(axis=1, dtype=np.float64) + base
         strength = np.stack([np.ones(len(lean)), np.exp(np.clip(lean, -30, 30))], axis=1)
-        forward, backward, p = marginals(strength, np.exp(log_step), words.first)
+        forward, backward, p = marginals(strength, turn, first)
         gap = truth - p
-        slope = np.bincount(kinds.ravel(), np.repeat(gap, kinds.shape[1]), SIZE)
-        inner = words.row[1:] == words.row[:-1]
-        pair = forward[:-1, :, None] * np.exp(log_step) * (strength * backward)[1:, None, :]
+        slope = np.bincount(kinds.ravel(), np.repeat(gap, kinds.shape[1]), size + 1)[:size]
+        inner = np.ones(max(0, len(truth) - 1), bool)
+        begins = first[(first > 0) & (first < len(truth))]
+        inner[begins - 1] = False
+        pair = forward[:-1, :, None] * turn * (strength * backward)[1:, None, :]
         pair = (pair / pair.sum(axis=(1, 2), keepdims=True))[inner]
         seen = np.bincount((2 * truth[:-1] + truth[1:])[inner], minlength=4)
         return np.concatenate([slope, [gap.sum()], seen - pair.sum(axis=0).ravel()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((slope_of(part) for batch in batches for part in slices(batch, "text")), np.zeros(SIZE + 5))
+        total = np.zeros(size + 5)
+        for batch in batches:
+            for first, kinds, truth in zip(*(batch.column(i) for i in range(3))):
+                kinds = np.frombuffer(kinds.as_py(), np.int32).reshape(-1, len(PREFIXES))
+                total += slope_of(np.frombuffer(first.as_py(), np.int32), kinds, np.frombuffer(truth.as_py(), bool))
         yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["slope"])
 
-    packed = np.packbits(flags)
     for _ in range(rounds):
-        sent = weights.astype(np.float16)  # every task gets a copy in every round
-        shards = sample.coalesce(SHARDS).mapInArrow(run, "slope binary").collect()
+        sent = spark.sparkContext.broadcast((np.append(held, 0.0).astype(np.float32), bias, np.exp(log_step)))
+        shards = coded.mapInArrow(run, "slope binary").collect()
+        sent.destroy()  # every round has weights of its own
         slope = sum(np.frombuffer(s.slope, np.float32).astype(np.float64) for s in shards)
         slopes += slope * slope
         change = rate * slope / np.sqrt(slopes)
-        weights, bias = 0.999 * weights + change[:SIZE], bias + change[SIZE]
-        log_step = log_step + change[SIZE + 1 :].reshape(2, 2)
+        held, bias = 0.999 * held + change[:size], bias + change[size]
+        log_step = log_step + change[size + 1 :].reshape(2, 2)
+    weights = np.zeros(SIZE)
+    weights[known] = held
     tagger = Tagger(weights, bias, np.exp(log_step), np.zeros(3))
 
     def describe(part: pa.RecordBatch) -> dict:
@@ -213,7 +234,10 @@ def train(sample: DataFrame, rounds: int = 12, rate: float = 0.5) -> Tagger:
 
 
 def score_texts(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Adds ``score`` (0 to 1) and ``spans``: word positions ``[first, end)`` of toxic runs, one after the other."""
+    """Adds ``score`` (0 to 1) and ``spans``: word positions ``[first, end)`` of toxic runs, one after the other.
+
+    Texts that are NULL, empty or without words have no spans, and all the same score.
+    """
 
     def compute(part: pa.RecordBatch) -> dict:
         words, p = tagger.tag(Texts(part.column("text"), FOLD))
@@ -238,7 +262,10 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, most_per_class: int = MO
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The documents that score below ``threshold``, in one pass; columns unchanged."""
+    """The documents that score below ``threshold``, in one pass; columns unchanged.
+
+    Texts that are NULL or without words score as ``score_texts`` says, like any other.
+    """
     tagger = train_on_labels(docs, labels)
 
     def compute(part: pa.RecordBatch) -> dict:
