@@ -25,9 +25,10 @@ MOST_PER_DOMAIN = 2000
 #: Length of a text's feature vector. It sets how soft membership is: a text as a whole weighs as much
 #: as this many words that are all alike.
 EVIDENCE = 20.0
-#: Largest gap to a target share at which the steps end, and most steps (targets can be out of reach).
+#: Largest gap to a target share at which the steps end. Targets can be out of reach: the steps also end once
+#: this many of them have not brought the gap down by a hundredth.
 TOLERANCE = 1e-4
-STEPS = 40
+PATIENCE = 10
 
 
 def _featured(docs: DataFrame) -> DataFrame:
@@ -72,10 +73,11 @@ def memberships(docs: DataFrame, domain: str, domains: list[str]) -> DataFrame:
 
 
 def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
-    """Adds ``rate`` to ``(doc_id, n_tokens, p)``.
+    """Adds ``rate`` and ``gap`` to ``(doc_id, n_tokens, p)``.
 
     ``targets`` are the wanted shares of all tokens. The total stays that of the input. A domain without
-    any tokens cannot be filled; the others then keep their own targets.
+    any tokens cannot be filled; the others then keep their own targets. ``gap`` is the largest distance of a
+    fillable domain from its target that is left, as a share of all tokens; it is the same in every row.
     """
     k = len(targets)
     held = members.select("doc_id", "n_tokens", "p", *[F.col("p")[i].alias(f"_p{i}") for i in range(k)])
@@ -83,28 +85,32 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
     start = [float(x or 0) for x in held.agg(*tokens).first()]
     total = sum(start)
     goal = [t * total / sum(targets) for t in targets]
-    rate = F.lit(1.0)
-    sums = start
-    for step in range(STEPS):
+    held = held.withColumn("rate", F.lit(1.0))
+    sums, best, idle, step = start, float("inf"), 0, 0
+    while total:
         gaps = [s - g for s, g in zip(sums, goal)]
-        if total == 0 or max(abs(g) for s, g in zip(start, gaps) if s or not step) <= TOLERANCE * total:
+        gap = max(abs(g) for s, g in zip(start, gaps) if s) / total
+        idle = 0 if gap < 0.99 * best else idle + 1
+        best = min(gap, best)
+        if gap <= TOLERANCE or idle == PATIENCE:
             break
         # scaled by each domain's own size, so that small domains move as fast as large ones
         slope = sum((F.col(f"_p{i}") * (gaps[i] / start[i]) for i in range(k) if start[i]), F.lit(0.0))
-        held = held.withColumn("rate", F.greatest(F.lit(0.0), rate - slope))
-        rate = F.col("rate")
-        if step % 8 == 7:
+        held = held.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - slope))
+        step += 1
+        if step % 8 == 0:
             held = held.checkpoint()
-        sums = [float(x) for x in held.agg(*[F.sum(F.col("n_tokens") * F.col(f"_p{i}") * rate) for i in range(k)]).first()]
-    return held.select("doc_id", "n_tokens", "p", rate.alias("rate"))
+        sums = [float(x) for x in held.agg(*[F.sum(F.col("n_tokens") * F.col(f"_p{i}") * F.col("rate")) for i in range(k)]).first()]
+    return held.select("doc_id", "n_tokens", "p", "rate", F.lit(gap if total else 0.0).alias("gap"))
 
 
 def mixing_rates(docs: DataFrame, targets: dict[str, float], domain: str = "lang") -> DataFrame:
-    """``doc_id, n_tokens, membership, rate, copies`` for every document.
+    """``doc_id, n_tokens, membership, rate, copies, gap`` for every document; ``doc_id`` must be unique.
 
     ``targets`` maps values of column ``domain`` to wanted shares of tokens. ``membership`` maps each of
     them to the document's probability. ``copies`` is the rate rounded up or down at random, by a hash of
-    the id, with the rate as its mean. NULL and empty texts have no tokens and do not change any total.
+    the id, with the rate as its mean. ``gap`` tells how far the mixture stays from the targets (see
+    ``fit_rates``). NULL and empty texts have no tokens and do not change any total.
     """
     checkpoint_dir(docs.sparkSession)
     names = sorted(targets)
@@ -117,13 +123,14 @@ def mixing_rates(docs: DataFrame, targets: dict[str, float], domain: str = "lang
         F.map_from_arrays(F.array(*[F.lit(n) for n in names]), "p").alias("membership"),
         "rate",
         (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).alias("copies"),
+        "gap",
     )
 
 
 def mix(docs: DataFrame, targets: dict[str, float], domain: str = "lang") -> DataFrame:
     """Every document as many times as it is to be drawn, with its ``rate`` and the number of the ``copy``.
 
-    Rows with a NULL ``doc_id`` stay as they are: rate 1.0 and one copy.
+    Rows with a NULL ``doc_id`` stay as they are: rate 1.0 and one copy. ``doc_id`` must be unique otherwise.
     """
     rates = mixing_rates(docs, targets, domain).filter("doc_id is not null").select("doc_id", "rate", "copies")
     plain = docs.drop("rate", "copies", "copy")
