@@ -19,6 +19,7 @@ from mapforge.llm.simhash import keep_first
 from mapforge.llm.substrings import cut_repeats
 from mapforge.llm.toxicity import drop_toxic
 from mapforge.session import checkpoint_dir
+from mapforge.sources.layers import remove_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished corpus from the table ``documents`` in ``data_dir``.
 
-    Intermediate tables go to a new folder below the session's checkpoint folder.
+    Intermediate tables go to a new folder below the session's checkpoint folder. Each is deleted once the next
+    one is written; the last one stays, since the result is read from it.
     """
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -67,5 +69,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         docs = stage(spark, docs, data_dir)
         if i < len(STAGES) - 1:
             docs.write.parquet(f"{folder}/{i}")
+            if i:
+                remove_folder(spark, f"{folder}/{i - 1}")
             docs = spark.read.parquet(f"{folder}/{i}")
     return docs

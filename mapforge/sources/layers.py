@@ -74,13 +74,13 @@ def write_layer(
     if key:
         bad = key_violations(spark.read.parquet(staging), list(key))
         if not bad.isEmpty():
-            _remove(spark, staging)
+            remove_folder(spark, staging)
             raise ValueError(f"key {list(key)} is NULL or repeated in {path}")
     return spark.read.parquet(_publish(spark, staging, path, keep)).count()
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
-    """Deletes a folder that this process wrote."""
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Deletes a folder; for callers that wrote it themselves in the same run."""
     p, fs = _fs(spark, folder)
     fs.delete(p, True)
 
@@ -111,7 +111,7 @@ def _publish(spark: SparkSession, staging: str, path: str, keep: int = 0) -> str
         old = f"{path.rstrip('/')}/{name}"
         if old in _WRITTEN:
             _WRITTEN.remove(old)
-            _remove(spark, old)
+            remove_folder(spark, old)
     return target
 
 
