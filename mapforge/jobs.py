@@ -154,20 +154,20 @@ def extract_power_towers(spark: SparkSession, data_dir: str) -> DataFrame:
 def osm_import_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight layers keyed by target, element type and id; also stored as one table per layer with
     the layer's own attribute columns."""
-    return M.stored_rows(_layer_store(spark, data_dir, uuid.uuid4().hex))
+    return M.stored_rows(_layer_store(spark, data_dir, anew=True))
 
 
-def _layer_store(spark: SparkSession, data_dir: str, stamp: str | None = None) -> M.MapStore:
-    """The stored layers of an extract, imported first if they are missing or came from other input."""
+def _layer_store(spark: SparkSession, data_dir: str, anew: bool = False) -> M.MapStore:
+    """The stored layers of an extract, imported first if ``anew``, or if they are missing or came from other input."""
     ensure_functions(spark)
-    stamp = stamp or M.fingerprint(spark, _osm_paths(data_dir))
-    return M.store_layers(O.read_osm(spark, data_dir), M.default_root(spark, "layers", data_dir), stamp)
+    stamp = M.fingerprint(spark, _osm_paths(data_dir))
+    return M.store_layers(O.read_osm(spark, data_dir), M.default_root(spark, "layers", data_dir), stamp, anew)
 
 
 def publish_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the eight layers as tables with their own columns and reports how far each attribute
     is filled and how many different values it has."""
-    return M.attribute_fill(_layer_store(spark, data_dir, uuid.uuid4().hex))
+    return M.attribute_fill(_layer_store(spark, data_dir, anew=True))
 
 
 def _sheet_window(store: M.MapStore, window):

@@ -238,10 +238,17 @@ def import_layers(asm: Assembler, targets: list[str] | None = None) -> DataFrame
     return numbered.select("target", "osm_type", "osm_id", "fid", "attrs", "geom")
 
 
+def layer_table(asm: Assembler, target: str, lines: DataFrame | None) -> DataFrame:
+    """``osm_type, osm_id``, the attribute columns and ``geom`` of one layer; ``lines`` as in :func:`extract_layer`."""
+    spec = LAYERS[target]
+    rows = extract_layer(asm, spec, None if spec.kind == "point" else lines)
+    return rows.select("osm_type", "osm_id", *_attr_names(spec), "geom")
+
+
 def typed_columns(rows: DataFrame, target: str) -> DataFrame:
-    """``fid, osm_type, osm_id``, the layer's own attribute columns and ``geom`` from imported rows."""
+    """``osm_type, osm_id``, the layer's own attribute columns and ``geom`` from rows with an attribute map."""
     attrs = [F.try_element_at("attrs", F.lit(n)).alias(n) for n in _attr_names(LAYERS[target])]
-    return rows.select("fid", "osm_type", "osm_id", *attrs, "geom")
+    return rows.select("osm_type", "osm_id", *attrs, "geom")
 
 
 def attribute_map(*columns: str) -> Column:

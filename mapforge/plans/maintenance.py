@@ -21,7 +21,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapforge.operators.ids import assign_ids
 from mapforge.plans import buildings as B
 from mapforge.plans import changes as CH
 from mapforge.plans import landcover as LC
@@ -72,9 +71,9 @@ class MapStore:
         got, _, n = text.partition(" ")
         return int(n) if got == stamp else None
 
-    def write(self, table: str, df: DataFrame, stamp: str, key=("fid",), order_by=None) -> int:
+    def write(self, table: str, df: DataFrame, stamp: str, key=("fid",), order_by=None, number_by=None) -> int:
         # a DataFrame read from the table before may not have run yet: its version stays
-        n = write_layer(df, self.path(table), list(key) if key else None, order_by=order_by, keep=1)
+        n = write_layer(df, self.path(table), list(key) if key else None, order_by=order_by, keep=1, number_by=number_by)
         write_marker(self.spark, self.marker(table), f"{stamp} {n}")
         return n
 
@@ -105,31 +104,36 @@ def _simple(store: MapStore) -> DataFrame:
     return B.simplify_blocks(blocks, carry=["fid"])
 
 
-def _write_layers(store: MapStore, rows, stamp: str) -> dict[str, int]:
-    """Writes the eight layer tables, each with its own attribute columns, and returns their row counts.
+ELEMENT = ["osm_type", "osm_id"]
 
-    ``rows()`` gives the imported rows of all layers. They are written once, sorted by layer, so each
-    table's own write reads only its part. The eight writes are small next to the import and run
-    side by side.
-    """
-    pending = [t for t in L.LAYER_ORDER if store.done(t, stamp) is None]
-    if pending and store.done("_import", stamp) is None:
-        order = ["target", "osm_type", "osm_id"]
-        store.write("_import", rows(), stamp, key=order, order_by=order)
 
-    def publish(t: str) -> None:
-        staged = store.read("_import").filter(F.col("target") == t)
-        store.write(t, L.typed_columns(staged, t), stamp)
+def _write_layers(store: MapStore, pending: list[str], rows, stamp: str) -> None:
+    """Writes layer tables, each with its own attribute columns and ``fid``.
 
+    ``rows(target)`` gives the rows of one layer, without ``fid``. The writes are small next to the assembly
+    before them and run side by side.
+    """
     with ThreadPoolExecutor(len(L.LAYER_ORDER)) as pool:
-        list(pool.map(publish, pending))
-    return {t: store.done(t, stamp) for t in L.LAYER_ORDER}
+        list(pool.map(lambda t: store.write(t, rows(t), stamp, number_by=ELEMENT), pending))
+
 
+def _pending(store: MapStore, stamp: str) -> list[str]:
+    return [t for t in L.LAYER_ORDER if store.done(t, stamp) is None]
 
-def store_layers(osm: O.OsmTables, root: str, stamp: str) -> MapStore:
-    """The store holding the eight layer tables, imported first unless finished under ``stamp``."""
+
+def store_layers(osm: O.OsmTables, root: str, stamp: str, anew: bool = False) -> MapStore:
+    """The store holding the eight layer tables.
+
+    They are imported first unless finished under ``stamp``, or in any case if ``anew``. Ways are assembled once
+    for all layers.
+    """
     store = MapStore(osm.nodes.sparkSession, root)
-    _write_layers(store, lambda: L.import_layers(L.Assembler(O.current_tables(osm))), stamp)
+    pending = L.LAYER_ORDER if anew else _pending(store, stamp)
+    if pending:
+        asm = L.Assembler(O.current_tables(osm))
+        specs = [L.LAYERS[t] for t in pending if L.LAYERS[t].kind != "point"]
+        lines = L.shared_way_lines(asm, specs) if specs else None
+        _write_layers(store, pending, lambda t: L.layer_table(asm, t, lines), stamp)
     return store
 
 
@@ -245,12 +249,14 @@ def refresh_map(osm: O.OsmTables, root: str, moment, stamp: str) -> DataFrame:
         state[t] = store.read(table).drop("min_x", "min_y", "max_x", "max_y")
     base = O.OsmTables(state["node"], state["way"], state["relation"])
     latest = CH.apply_changes(base, after)
-    done_layers = all(store.done(t, stamp) is not None for t in L.LAYER_ORDER)
-    if not done_layers:
-        only = affected_elements(latest, after)
-        patched = patch_layers(stored_rows(store), latest, only)
-        numbered = assign_ids(patched, ["osm_type", "osm_id"], group_by=["target"])
-        _write_layers(store, lambda: numbered.select("target", "osm_type", "osm_id", "fid", "attrs", "geom"), stamp)
+    pending = _pending(store, stamp)
+    if pending:
+        if store.done("_patched", stamp) is None:
+            order = ["target", *ELEMENT]
+            patched = patch_layers(stored_rows(store), latest, affected_elements(latest, after))
+            store.write("_patched", patched, stamp, key=order, order_by=order)
+        rows = store.read("_patched")
+        _write_layers(store, pending, lambda t: L.typed_columns(rows.filter(F.col("target") == t), t), stamp)
     for t, table in STATE_TABLES.items():
         if store.done(table, stamp) is None:
             store.write(table, latest.of(t), stamp, key=None)

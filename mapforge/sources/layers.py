@@ -1,19 +1,22 @@
 """Stored layers: written whole, laid out for window reads, and checked for key violations.
 
-A layer is written with its bounding box as four plain columns and range-partitioned and sorted by
-grid cell, so Parquet row-group statistics let a window read skip most of the files. Every write makes
-a new version in a folder of its own, and the newest finished version is the table. A process that
-stops at any moment leaves the version before it in force, and a rerun replaces rather than appends.
+A layer is written with its bounding box as four plain columns, and its rows follow a space-filling curve
+through the grid cells. Every stretch of the curve is a compact piece of the map, so Parquet row-group
+statistics let a window read skip most of the files in either direction. Rows are computed once: they are
+written as they come, checked, and laid out from there. Every write makes a new version in a folder of its
+own, and the newest finished version is the table. A process that stops at any moment leaves the version
+before it in force, and a rerun replaces rather than appends.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapforge.functions import geometry as G
+from mapforge.operators.ids import assign_ids
 from mapforge.operators.tiling import rectangle
 from mapforge.session import ensure_functions
 
@@ -45,6 +48,18 @@ def with_box(df: DataFrame, geom: str = "geom") -> DataFrame:
     return df.select("*", *[box[c].alias(c) for c in BOX_COLS])
 
 
+def curve_position(cx: Column, cy: Column) -> Column:
+    """Place of a grid cell on the Z-order curve, which takes the bits of both cell numbers by turns."""
+
+    def apart(cell: Column) -> Column:
+        bits = (cell + (1 << 30)).cast("bigint").bitwiseAND(F.lit((1 << 31) - 1))
+        for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    return apart(cx).bitwiseOR(F.shiftleft(apart(cy), 1))
+
+
 def write_layer(
     df: DataFrame,
     path: str,
@@ -52,30 +67,38 @@ def write_layer(
     cell_size: float = 1000.0,
     order_by: list[str] | None = None,
     keep: int = 0,
+    number_by: list[str] | None = None,
 ) -> int:
-    """Writes ``df`` to ``path`` whole, with box columns, sorted by grid cell; returns the row count.
+    """Writes ``df`` to ``path`` whole, with box columns, in the order of the curve; returns the row count.
 
     With ``order_by``, rows are sorted by those columns instead, for reads that filter on them. ``keep``
-    superseded versions stay, for readers that still hold them.
+    superseded versions stay, for readers that still hold them. With ``number_by``, a unique key of the rows,
+    ``fid`` is added, which numbers them 1..n in that order; only the keys are sorted for it.
 
-    Refuses to write when ``key`` is NULL or repeated in some row: the key is checked on the staged
-    files, so the input is computed once, and a refused table never replaces the old one.
+    The input is computed once. Refuses to write when ``key`` is NULL or repeated in some row: a refused table
+    never replaces the old one.
     """
-    out = df if "geom" not in df.columns or "min_x" in df.columns else with_box(df)
-    if order_by:
-        out = out.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    elif "min_x" in out.columns:
-        cx = F.floor(F.col("min_x") / cell_size)
-        cy = F.floor(F.col("min_y") / cell_size)
-        out = out.repartitionByRange(cy, cx).sortWithinPartitions(cy, cx)
     spark = df.sparkSession
-    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    out.write.parquet(staging)
-    if key:
-        bad = key_violations(spark.read.parquet(staging), list(key))
-        if not bad.isEmpty():
-            remove_folder(spark, staging)
-            raise ValueError(f"key {list(key)} is NULL or repeated in {path}")
+    place = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    computed, staging = f"{place}-computed", f"{place}-ordered"
+    (df if "geom" not in df.columns or "min_x" in df.columns else with_box(df)).write.parquet(computed)
+    rows = spark.read.parquet(computed)
+    checked = list(number_by or key or [])
+    if checked and not key_violations(rows, checked).isEmpty():
+        remove_folder(spark, computed)
+        raise ValueError(f"key {checked} is NULL or repeated in {path}")
+    if number_by:
+        rows = assign_ids(rows.select(*number_by), number_by).join(rows, number_by).select("fid", *rows.columns)
+    if not order_by and "min_x" in rows.columns:
+        cells = [F.floor(F.col(c) / cell_size) for c in ("min_x", "min_y")]
+        order_by = [curve_position(*cells)]
+    if order_by:
+        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    if order_by or number_by:
+        rows.write.parquet(staging)
+        remove_folder(spark, computed)
+    else:
+        staging = computed
     return spark.read.parquet(_publish(spark, staging, path, keep)).count()
 
 
@@ -130,7 +153,7 @@ def read_layer(spark: SparkSession, path: str, window=None) -> DataFrame:
     return df
 
 
-def box_meets(window) -> F.Column:
+def box_meets(window) -> Column:
     x0, y0, x1, y1 = (float(v) for v in window)
     return (
         (F.col("min_x") <= x1)

@@ -7,9 +7,13 @@ import os
 import subprocess
 import sys
 
+import pyarrow.parquet as pq
 import pyspark
 import pytest
+from pyspark.sql import functions as F
 
+from mapforge import jobs
+from mapforge.plans.maintenance import default_root
 from mapforge.sources import layers
 from mapforge.sources.ewkt import parse_ewkt
 
@@ -84,3 +88,62 @@ def test_shape_functions_load_with_pyspark_from_its_zip():
     env = os.environ | {"PYTHONPATH": os.pathsep.join([*archives, os.path.dirname(root)]), "SPARK_HOME": home}
     done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
     assert done.stdout.strip().endswith("True"), done.stderr[-2000:]
+
+
+def _squares(spark, side):
+    """A grid of small squares, one for each 100 m cell, in no particular order."""
+    corner = "array(named_struct('x', x, 'y', y), named_struct('x', x + 9, 'y', y), named_struct('x', x, 'y', y + 9), named_struct('x', x, 'y', y))"
+    shape = f"named_struct('kind', 'MultiPolygon', 'srid', 32633, 'parts', array(array({corner})))"
+    rows = spark.range(side * side).selectExpr("id as fid", f"100D * (id % {side}) as x", f"100D * floor(id / {side}) as y")
+    return rows.selectExpr("fid", f"{shape} as geom").orderBy(F.xxhash64("fid"))
+
+
+def test_rows_are_computed_once(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(fid):
+        calls.add(1)
+        return fid
+
+    rows = _squares(spark, 10).repartition(3).withColumn("seen", counted("fid"))
+    assert layers.write_layer(rows, str(tmp_path / "table"), number_by=None) == 100
+    assert calls.value == 100
+    named = rows.withColumnRenamed("fid", "osm_id")
+    assert layers.write_layer(named, str(tmp_path / "numbered"), number_by=["osm_id"]) == 100
+    assert calls.value == 200
+    numbered = layers.read_layer(spark, str(tmp_path / "numbered"))
+    assert numbered.filter("fid != osm_id + 1").isEmpty()
+
+
+def test_a_small_window_reads_few_row_groups(spark, tmp_path):
+    path = str(tmp_path / "table")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.setInt("parquet.block.size", 16 << 10)
+    conf.setInt("parquet.page.size.row.check.min", 10)
+    conf.setInt("parquet.block.size.row.check.min", 10)
+    try:
+        layers.write_layer(_squares(spark, 100), path, cell_size=100.0)
+    finally:
+        for name in ("parquet.block.size", "parquet.page.size.row.check.min", "parquet.block.size.row.check.min"):
+            conf.unset(name)
+    window, groups, met = (4000.0, 4000.0, 4800.0, 4800.0), 0, 0
+    for name in glob.glob(f"{path}/version-*/*.parquet"):
+        meta = pq.ParquetFile(name).metadata
+        for i in range(meta.num_row_groups):
+            figures = {c["path_in_schema"]: c["statistics"] for c in meta.row_group(i).to_dict()["columns"]}
+            low, high = (figures[c]["min"] <= w for c, w in zip(("min_x", "min_y"), window[2:])), (figures[c]["max"] >= w for c, w in zip(("max_x", "max_y"), window))
+            groups += 1
+            met += all(low) and all(high)
+    # the window holds 81 of 10,000 squares
+    assert groups >= 20 and met <= max(4, groups // 8)
+
+
+def test_a_map_sheet_uses_the_layers_that_the_import_stored(spark, sf_small):
+    jobs.osm_import_layers(spark, sf_small).count()
+    root = default_root(spark, "layers", sf_small).removeprefix("file:")
+    before = sorted(glob.glob(f"{root}/*/version-*"))
+    assert len(before) >= 8
+    assert jobs.clip_map_sheet(spark, sf_small).count() > 0
+    assert jobs.layer_window(spark, sf_small).count() > 0
+    assert sorted(glob.glob(f"{root}/*/version-*")) == before
