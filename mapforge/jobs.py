@@ -443,17 +443,7 @@ def explode_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forest feature split into its rings, each measured on its own."""
-    forest = _forest(spark, data_dir)
-    parts = forest.select("osm_type", "osm_id", F.col("geom.srid").alias("srid"), F.explode("geom.parts").alias("rings"))
-    rings = parts.select("osm_type", "osm_id", "srid", F.posexplode("rings").alias("i", "ring"))
-    return rings.select(
-        "osm_type",
-        "osm_id",
-        (F.col("i") > 0).alias("is_hole"),
-        G.ring_area(F.col("ring")).alias("ring_area"),
-        F.size("ring").cast("int").alias("n_points"),
-        G.geometry("Polygon", F.col("srid"), F.array(F.array(F.col("ring")))).alias("geom"),
-    )
+    return MS.split_rings(_forest(spark, data_dir))
 
 
 def measure_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ FUNCTIONS = [
     ("mf_union", _U + "Union", GEOM_DDL),
     ("mf_union_parts", _U + "UnionParts", f"array<struct<geom:{GEOM_DDL},n:int>>"),
     ("mf_intersection", _U + "Intersection", GEOM_DDL),
+    ("mf_symbol_part", _U + "SymbolPart", GEOM_DDL),
     ("mf_intersects", _U + "Intersects", "boolean"),
     ("mf_distance", _U + "Distance", "double"),
     ("mf_convex_hull", _U + "ConvexHull", GEOM_DDL),

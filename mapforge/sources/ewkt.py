@@ -29,7 +29,8 @@ def parse_ewkt(df: DataFrame, text: str = "geom") -> DataFrame:
     """Replaces the text column with ``parsed, kind, srid, n_points, geom`` (other columns kept)."""
     ensure_functions(df.sparkSession)
     others = [c for c in df.columns if c != text]
-    p = F.call_function("mf_parse_ewkt", F.col(text))
+    # as a row of its own the result is parsed once; a plain column would be parsed again by every condition on it
+    p = F.explode(F.array(F.call_function("mf_parse_ewkt", F.col(text))))
     return df.select(*others, F.col(text).alias("_text"), p.alias("_p")).select(
         *others,
         "_text",
