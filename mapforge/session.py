@@ -127,6 +127,15 @@ def ensure_functions(spark: SparkSession) -> None:
         spark.udf.registerJavaFunction(name, cls, rtype)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Sends this package to the Python workers of a session, for clusters where it is not installed."""
+    archive = os.path.join(tempfile.mkdtemp(prefix="mapforge-package-"), "mapforge.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as package:
+        for path in sorted(glob.glob(os.path.join(_HERE, "**", "*.py"), recursive=True)):
+            package.write(path, os.path.relpath(path, os.path.dirname(_HERE)))
+    spark.sparkContext.addPyFile(archive)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
 

@@ -147,3 +147,19 @@ def test_a_map_sheet_uses_the_layers_that_the_import_stored(spark, sf_small):
     assert jobs.clip_map_sheet(spark, sf_small).count() > 0
     assert jobs.layer_window(spark, sf_small).count() > 0
     assert sorted(glob.glob(f"{root}/*/version-*")) == before
+
+
+def test_workers_can_import_a_shipped_package(tmp_path):
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(layers.__file__))))
+    code = (
+        f"import sys\nsys.path.insert(0, {root!r})\n"
+        "from pyspark.sql import SparkSession\nfrom pyspark.sql import functions as F\n"
+        "from mapforge.session import ship_package\n"
+        "s = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "ship_package(s)\n"
+        "def where(_):\n    import mapforge\n    return mapforge.__file__\n"
+        "print(s.range(1).select(F.udf(where)('id')).first()[0])\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], env=env, cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    assert "mapforge.zip" in done.stdout, done.stderr[-2000:]
