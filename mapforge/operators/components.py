@@ -8,10 +8,22 @@ a few rounds. Only id pairs move; lineage is cut by a reliable checkpoint after
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapforge.session import checkpoint_dir
+from mapforge.session import checkpoint_dir, ensure_functions
+
+
+def components_by_region(links: DataFrame, *region: Column) -> DataFrame:
+    """Like :func:`connected_components`, for links ``(src, dst)`` that lie in regions of a map.
+
+    A union-find per region, whose size the map's density bounds, leaves one star per group; only these go
+    through the distributed rounds, which then link groups across regions.
+    """
+    ensure_functions(links.sparkSession)
+    pairs = F.collect_list(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")))
+    local = links.groupBy(*region).agg(F.call_function("mf_local_components", pairs).alias("c"))
+    return connected_components(local.select(F.explode("c").alias("c")).select(F.col("c.node").alias("src"), F.col("c.root").alias("dst")))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

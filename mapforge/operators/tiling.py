@@ -58,8 +58,9 @@ def clip_to_cells(areas: DataFrame, size: float, halo: float = 0.0, geom: str =
 
     def clipped(df, cell, side):
         square = cell_square(F.col(cell), side, halo, F.col(geom).srid)
-        cut = df.withColumn(geom, F.call_function("mf_intersection", F.col(geom), square))
-        return cut.filter(~G.is_collapsed(F.col(geom)))
+        cut = F.call_function("mf_intersection", F.col(geom), square)
+        # exploding keeps Spark from cutting once for the filter and once more for the result
+        return df.withColumn(geom, F.explode(F.filter(F.array(cut), lambda g: ~G.is_collapsed(g))))
 
     blocks = clipped(_on_cells(areas, geom, size * BLOCK, halo, "_block"), "_block", size * BLOCK)
     fine = _on_cells(spread(blocks, "_block"), geom, size, halo, "_cell").filter(_in_block("_cell", "_block"))

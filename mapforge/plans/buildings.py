@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapforge.functions import geometry as G
-from mapforge.operators.components import connected_components
+from mapforge.operators.components import components_by_region
 from mapforge.operators.dissolve import dissolve
 from mapforge.operators.ids import assign_ids
 from mapforge.operators.partitioning import spread
@@ -94,20 +94,10 @@ def touching_components(
         .join(base.select(F.col("k").alias("r_k"), F.col("g").alias("r_g")), "r_k")
     )
     links = pairs.filter(F.call_function("mf_intersects", F.col("l_g"), F.col("r_g")))
-    # components within each region of 8 x 8 cells first (a union-find per region, whose size
-    # the map's density bounds); only the resulting stars go through the distributed rounds,
-    # which then link components across regions
-    region = [F.floor(F.col("cell.cx") / 8).alias("rx"), F.floor(F.col("cell.cy") / 8).alias("ry")]
-    local = links.groupBy(*region).agg(
-        F.call_function(
-            "mf_local_components",
-            F.collect_list(F.struct(F.col("l_k").alias("a"), F.col("r_k").alias("b"))),
-        ).alias("c")
-    )
-    stars = local.select(F.explode("c").alias("c")).select(
-        F.col("c.node").alias("src"), F.col("c.root").alias("dst")
+    cc = components_by_region(
+        links.select("cell", F.col("l_k").alias("src"), F.col("r_k").alias("dst")),
+        F.floor(F.col("cell.cx") / 8), F.floor(F.col("cell.cy") / 8),
     )
-    cc = connected_components(stars)
     return (
         base.select("k")
         .join(cc, F.col("k") == F.col("node"), "left")

@@ -35,6 +35,8 @@ FUNCTIONS = [
     ("mf_buffer", _U + "Buffer", GEOM_DDL),
     ("mf_buffer_chain", _U + "BufferChain", GEOM_DDL),
     ("mf_union", _U + "Union", GEOM_DDL),
+    ("mf_reshape", _U + "Reshape", GEOM_DDL),
+    ("mf_join", _U + "Join", GEOM_DDL),
     ("mf_union_parts", _U + "UnionParts", f"array<struct<geom:{GEOM_DDL},n:int>>"),
     ("mf_intersection", _U + "Intersection", GEOM_DDL),
     ("mf_symbol_part", _U + "SymbolPart", GEOM_DDL),

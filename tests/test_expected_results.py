@@ -4,7 +4,7 @@ import datetime as dt
 import math
 
 import pytest
-from helpers import geom_df, line, multipolygon, point, polygon, rect
+from helpers import geom_df, line, multipolygon, point, polygon, rect, ring
 from pyspark.sql import functions as F
 
 from mapforge.functions import geometry as G
@@ -157,3 +157,26 @@ def test_guidepost_moves_past_the_edge_of_a_long_road(spark):
     told = {r.fid: (r.moved, round(r.dx, 3), round(r.dy, 3)) for r in D.GuidepostJob(posts, road).displaced().collect()}
     # 10 m to the edge of the road symbol, and 30 m on
     assert told == {1: (True, 0.0, -40.0), 2: (False, 0.0, 0.0)}
+
+
+def test_tile_size_makes_no_difference_to_land_cover(spark):
+    # a ring road of forest around many tiles' corners, patches near it, and a wide one across several tiles
+    wave = [(300 * math.cos(k / 20) * (1 + 0.1 * math.sin(k)), 300 * math.sin(k / 20) * (1 + 0.1 * math.sin(k))) for k in range(126)]
+    inner = [(0.7 * x, 0.7 * y) for x, y in wave]
+    forests = _features(
+        spark, polygon(ring(*wave), ring(*inner)), polygon(rect(-40, -40, 80, 80)), polygon(rect(312, -30, 90, 55)),
+        polygon(rect(-200, 400, 400, 100)), polygon(rect(-200, 512, 100, 100)), polygon(rect(100, 700, 100, 100)),
+    )
+
+    def outlines(tile):
+        rows = LC.generalize(forests, LC.LandcoverParams(tile=tile)).collect()
+        return sorted((r.area, r.n_holes, sorted((p.x, p.y) for part in r.geom.parts for rg in part for p in rg)) for r in rows)
+
+    whole = outlines(10_000.0)
+    assert [holes for _, holes, _ in whole] == [0, 0, 0, 1]
+    for tile in (100.0, 170.0):
+        cut = outlines(tile)
+        assert [(h, len(v)) for _, h, v in cut] == [(h, len(v)) for _, h, v in whole]
+        for (area, _, vertices), (same, _, others) in zip(cut, whole):
+            assert area == pytest.approx(same, rel=1e-6)
+            assert all(math.dist(a, b) < 0.002 for a, b in zip(vertices, others))
