@@ -1,9 +1,10 @@
 """Licence notices in documents: fixed phrases, and longer notices found through their rare words.
 
 Licence words weigh more the rarer they are in the corpus. Wherever those close to each other weigh enough
-for a notice, they are looked up in an index of word positions of the known notices. Places where several
-of them stand at the right distances from each other are candidates; a candidate counts when the notice's
-key phrase stands there word for word. What else a text holds does not matter to a notice.
+for a notice, the rarest of each stretch as long as a notice are looked up in an index of word positions of
+the known notices. Places where several of them stand at the right distances from each other are candidates;
+a candidate counts when the notice's key phrase stands there word for word. Since one of the stretches is the
+notice itself, what else a text holds does not matter to it.
 """
 
 from __future__ import annotations
@@ -46,11 +47,14 @@ NOTICES = [
      "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
 
-#: A notice needs half the weight of so many of its rarest words; words its key phrase may be out of place by.
+#: So many of the rarest words of a stretch are looked up, and a notice needs half the weight of its own; words
+#: its key phrase may be out of place by.
 RAREST = 6
 SLACK = 3
 #: More than sums of weights can be off by.
 ROUNDING = 1e-6
+#: Stretches compared at a time.
+STRETCHES_AT_ONCE = 1 << 16
 
 
 def _word_hashes(text: str) -> np.ndarray:
@@ -84,6 +88,26 @@ class Notices:
         return at[same], word[same]
 
 
+def rarest_nearby(at: np.ndarray, weight: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Marks the words that are among the ``RAREST`` heaviest of some stretch, ties included.
+
+    ``at`` holds the places of the words in ascending order. A stretch begins at any of them and is as long as
+    one of ``sizes``. Weights are not negative.
+    """
+    chosen = np.zeros(len(at), bool)
+    most = max(RAREST, int(sizes.max()))
+    for begin in range(0, len(at), STRETCHES_AT_ONCE):
+        own = np.arange(begin, min(begin + STRETCHES_AT_ONCE, len(at)))[:, None]
+        near = own + np.arange(most)
+        there = near < len(at)
+        near = np.minimum(near, len(at) - 1)
+        for size in np.unique(sizes):
+            heavy = np.where(there & (at[near] < at[own] + size), weight[near], -1.0)
+            least = np.partition(heavy, -RAREST, axis=1)[:, [-RAREST]]
+            chosen[near[heavy >= np.maximum(least, 0.0)]] = True
+    return chosen
+
+
 def rarity(docs: DataFrame, notices: Notices) -> np.ndarray:
     """Inverse document frequency of every licence word, over all documents."""
 
@@ -157,6 +181,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         around = sums[np.searchsorted(at, at + longest)] - sums[np.searchsorted(at, at - longest)]
         chosen = around >= needed.min() - ROUNDING
         at, word = at[chosen], word[chosen]
+        rarest = rarest_nearby(at, idf[word], notices.size)
+        at, word = at[rarest], word[rarest]
         # notices that hold them, by where each would have to begin
         held = notices.held[word]
         own = np.repeat(np.arange(len(at)), held)
