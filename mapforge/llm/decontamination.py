@@ -61,11 +61,17 @@ def aligned_edits(passage: np.ndarray, region: np.ndarray, most: int) -> int:
     """Least edits between the passage and any part of the region; ``most + 1`` if there are more."""
     if region.tobytes().find(passage.tobytes()) >= 0:
         return 0
-    steps = np.arange(len(region) + 1)
-    edits = np.zeros(len(region) + 1, np.int64)  # a match may begin anywhere
-    for symbol in passage:
-        below = edits + 1
-        below[1:] = np.minimum(below[1:], edits[:-1] + (region != symbol))
+    # with so few edits, the passage stays within these diagonals; symbols outside the region match nothing
+    band = len(region) + 2 * most - len(passage) + 1
+    if band <= 0:
+        return most + 1
+    symbols = np.full(len(region) + 2 * most, 256, np.int16)
+    symbols[most : most + len(region)] = region
+    steps = np.arange(band)
+    edits = np.zeros(band, np.int64)  # a match may begin anywhere
+    for i, symbol in enumerate(passage):
+        below = edits + (symbols[i : i + band] != symbol)
+        below[:-1] = np.minimum(below[:-1], edits[1:] + 1)
         edits = np.minimum.accumulate(below - steps) + steps
         if edits.min() > most:
             return most + 1

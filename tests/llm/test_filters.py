@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mapforge.llm.decontamination import drop_contaminated, find_passages
-from mapforge.llm.licenses import NOTICES, find_licenses
+from mapforge.llm.decontamination import aligned_edits, drop_contaminated, find_passages
+from mapforge.llm.licenses import NOTICES, RAREST, find_licenses, rarest_nearby
 from mapforge.llm.quality import quality_scores
 from mapforge.llm.text import NOT_SPACE, Texts, Words, windows
 from mapforge.llm.toxicity import marginals, score_texts, train_on_labels
@@ -45,6 +45,35 @@ def test_passages_are_found_despite_edits_and_layout(spark, documents, prose):
     assert drop_contaminated(documents(texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_banded_alignment_equals_the_whole_table():
+    rng = np.random.default_rng(5)
+    for _ in range(400):
+        passage = rng.integers(97, 100, rng.integers(1, 14)).astype(np.uint8)
+        region = rng.integers(97, 100, rng.integers(0, 20)).astype(np.uint8)
+        most = int(rng.integers(0, 5))
+        row = [0] * (len(region) + 1)
+        for i, symbol in enumerate(passage, 1):
+            last, row = row, [i]
+            for j, other in enumerate(region, 1):
+                row.append(min(last[j] + 1, row[j - 1] + 1, last[j - 1] + int(symbol != other)))
+        assert aligned_edits(passage, region, most) == min(min(row), most + 1)
+
+
+def test_rarest_words_of_each_stretch():
+    rng = np.random.default_rng(6)
+    sizes = np.array([5, 12, 31])
+    for n in (0, 1, 4, 60, 200):
+        at = np.sort(rng.choice(400, n, replace=False))
+        weight = rng.integers(0, 9, n).astype(float)  # with ties
+        wanted = set()
+        for size in sizes:
+            for begin in at:
+                inside = [i for i in range(n) if begin <= at[i] < begin + size]
+                least = sorted((weight[i] for i in inside), reverse=True)[:RAREST][-1]
+                wanted |= {i for i in inside if weight[i] >= least}
+        assert set(np.flatnonzero(rarest_nearby(at, weight, sizes))) == wanted
+
+
 def test_license_phrases_equal_a_plain_search(documents, prose):
     texts = {
         1: "Released under the MIT License. Again: UNDER-THE mit license",
