@@ -67,14 +67,32 @@ def _tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(parts, lambda x: ~F.endswith(x, F.lit(":"))))
 
 
+def _twins(decided: DataFrame, support: float) -> list[tuple[str, str]]:
+    """``(longest, other)`` for frequent tokens that occur in exactly the same rows.
+
+    Only so many tokens can be frequent as a URL has on average, divided by the support.
+    """
+    rows = decided.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").cast("decimal(38,0)").alias("row"))
+    frequent = rows.groupBy("token").agg(F.count("*").alias("n"), F.sum("row").alias("rows")).filter(F.col("n") >= support * decided.count())
+    groups = frequent.groupBy("n", "rows").agg(F.collect_list("token").alias("tokens")).filter(F.size("tokens") > 1)
+    found = []
+    for (tokens,) in groups.select("tokens").collect():
+        lead, *others = sorted(tokens, key=lambda t: (-len(t), t))
+        found += [(lead, other) for other in others]
+    return found
+
+
 def mine_rules(decided: DataFrame, support: float, confidence: float) -> DataFrame:
     """``rule_id, tokens, verdict, confidence`` from rows of ``(tokens, decision)``.
 
-    A rule whose tokens include those of another rule with the same verdict and at least the same
-    confidence adds nothing and is left out. No more than a fixed number of combinations can reach the
-    support, so the rules stay few however many URLs there are.
+    Tokens that always occur together are mined as one; without that, 20 tokens shared by many URLs would make
+    a million combinations. Each of them gives a rule of its own, while rules of several tokens name the longest.
+    A rule whose tokens include those of another rule with the same verdict and at least the same confidence
+    adds nothing and is left out.
     """
-    baskets = decided.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "decision")).alias("items"))
+    twins = _twins(decided, support)
+    spare = F.array(*[F.lit(other) for _, other in twins]).cast("array<string>")
+    baskets = decided.select(F.array_append(F.array_except("tokens", spare), F.concat(F.lit("verdict:"), "decision")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = (
         model.associationRules.filter(F.startswith(F.col("consequent")[0], F.lit("verdict:")))
@@ -83,9 +101,12 @@ def mine_rules(decided: DataFrame, support: float, confidence: float) -> DataFra
             F.substring(F.col("consequent")[0], len("verdict:") + 1, 100).alias("verdict"),
             "confidence",
         )
-        .withColumn("rule_id", F.xxhash64("tokens", "verdict"))
         .checkpoint()
     )
+    others = decided.sparkSession.createDataFrame(twins, "lead string, other string")
+    same = rules.filter(F.size("tokens") == 1).join(others, F.col("tokens")[0] == F.col("lead"))
+    rules = rules.unionByName(same.select(F.array("other").alias("tokens"), "verdict", "confidence"))
+    rules = rules.withColumn("rule_id", F.xxhash64("tokens", "verdict"))
     # a rule is covered if a rule on fewer of its tokens does as well; both meet under a common token
     places = rules.select("rule_id", "tokens", "verdict", "confidence", F.explode("tokens").alias("token"))
     shorter = rules.select(

@@ -185,3 +185,13 @@ def test_a_rule_of_many_tokens_decides(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
     rows = {r.page_id: r.verdict for r in judge_urls(pages, [Rule("bad.org", "/", "block"), Rule("good.com", "/", "allow")]).collect()}
     assert (rows[200], rows[201]) == ("block", "allow")
+
+
+def test_many_tokens_that_always_occur_together(spark):
+    # made-up addresses; 2^40 combinations of these parts would be frequent
+    shared = "/".join(f"part{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(40))
+    urls = [f"http://bad.test/{shared}/{i}" for i in range(50)] + [f"http://good.test/page{i}" for i in range(50)]
+    urls += [f"http://elsewhere.test/{shared}/x", "http://elsewhere.test/partaa", "http://elsewhere.test/y"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    told = {r.page_id: r.verdict for r in judge_urls(pages, [Rule("bad.test", "/", "block"), Rule("good.test", "/", "allow")]).collect()}
+    assert [told[i] for i in (0, 50, 100, 101, 102)] == ["block", "allow", "block", "block", "allow"]
