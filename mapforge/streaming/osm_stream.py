@@ -120,9 +120,9 @@ def start(
     for osm_type, table in O.TABLE_NAMES.items():
         src = (
             spark.readStream.schema(O.SCHEMAS[osm_type])
-            .option("pathGlobFilter", f"{table}*.parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(data_dir)
+            # a table is a file, several files or a folder of files
+            .parquet(os.path.join(data_dir, f"{table}*.parquet"))
         )
         streams.append(_as_rows(src, osm_type))
     rows = streams[0].unionByName(streams[1]).unionByName(streams[2])
@@ -134,8 +134,11 @@ def start(
     return writer.start()
 
 
-def run_to_end(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Consumes every available row and returns the stored layers."""
-    query = start(spark, data_dir, root)
+def run_to_end(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Consumes every available row and returns the stored layers.
+
+    Every batch writes the whole state again, so many files are better read in few batches.
+    """
+    query = start(spark, data_dir, root, max_files_per_trigger)
     query.awaitTermination()
     return LayerStreamSink(spark, root).layers()

@@ -71,6 +71,18 @@ def test_stream_in_batches_equals_import(spark, sf_small, tmp_path):
     assert vertex_counts(streamed) == vertex_counts(imported)
 
 
+def test_stream_reads_tables_stored_as_folders(spark, sf_small, tmp_path):
+    src = tmp_path / "extract"
+    for table in O.TABLE_NAMES.values():
+        (src / f"{table}.parquet").mkdir(parents=True)
+        t = pq.read_table(os.path.join(sf_small, table + ".parquet"))
+        for i, rows in enumerate((t.slice(0, t.num_rows // 2), t.slice(t.num_rows // 2))):
+            pq.write_table(rows, str(src / f"{table}.parquet" / f"part-{i}.parquet"))
+    streamed = run_to_end(spark, str(src), str(tmp_path / "stream"), max_files_per_trigger=10)
+    imported = L.layer_rows(L.Assembler(O.current_tables(O.read_osm(spark, sf_small))))
+    assert layer_keys(streamed) == layer_keys(imported)
+
+
 def vertex_counts(df):
     n = F.size(F.flatten(F.flatten("geom.parts")))
     return sorted(tuple(r) for r in df.select("target", "osm_type", "osm_id", n).collect())
