@@ -5,6 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from helpers import geom_df, polygon, rect
 from mapforge.operators.components import connected_components
 from mapforge.operators.ids import assign_ids
 from mapforge.operators.spatial import box_pairs
@@ -106,3 +107,27 @@ def test_touching_components_equal_brute_force(spark, rows, cell):
         if i < j and x <= u + s and u <= x + w and y <= v + t and v <= y + h
     ]
     assert got == union_find(len(rows), edges)
+
+
+def test_unions_keep_their_tasks(spark):
+    from mapforge.operators.dissolve import dissolve
+    from mapforge.operators.partitioning import task_count
+
+    rows = [(i % 50, polygon(rect(i * 10, 0, 10, 10))) for i in range(200)]
+    merged = dissolve(geom_df(spark, rows), ["id"], cell_sizes=(100,))
+    assert merged.count() == 50
+    # a union is costly however few bytes it has, so its tasks must not be merged by size
+    assert merged.rdd.getNumPartitions() == task_count(merged)
+
+
+def test_groups_of_small_and_large_shapes(spark):
+    from mapforge.plans.buildings import touching_components
+
+    small = {i: rect(i * 30, 0, 10, 10) for i in range(10, 30)}  # apart from each other
+    small |= {40: rect(0, 500, 10, 10), 41: rect(10, 500, 10, 10), 42: rect(20, 510, 10, 10)}  # edge, then corner
+    large = {5: rect(300, 10, 400, 5), 6: rect(0, 900, 900, 5), 7: rect(0, 905, 900, 5)}
+    shapes = geom_df(spark, [(k, polygon(r)) for k, r in (small | large).items()])
+    got = {r.id: r.component for r in touching_components(shapes, "id", "geom", 20.0).collect()}
+    on_strip = [i for i in range(10, 30) if 290 <= i * 30 <= 700]
+    want = {k: k for k in small | large} | {k: 5 for k in on_strip} | {41: 40, 42: 40, 7: 6}
+    assert got == want
