@@ -3,6 +3,7 @@
 import pytest
 
 from mapforge import jobs
+from mapforge.operators.assemble import way_lines
 
 
 def plan_of(df):
@@ -36,3 +37,11 @@ def test_positions_read_only_needed_columns(spark, sf_small):
 def test_road_classes_pushed_to_scan(spark, sf_small):
     plan = plan_of(jobs.filter_road_classes(spark, sf_small))
     assert "PushedFilters: [In(highway" in plan
+
+
+def test_vertices_of_a_way_are_listed_once(spark):
+    """Not again for every vertex, which would take the square of a way's length."""
+    ways = spark.createDataFrame([(1, [1, 2, 3])], "way_id bigint, node_refs array<bigint>")
+    nodes = spark.createDataFrame([(i, float(i), 0.0) for i in range(4)], "node_id bigint, x double, y double")
+    plan = way_lines(ways, nodes)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("filter(raw") == 1
